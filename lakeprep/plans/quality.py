@@ -8,8 +8,118 @@ from pyspark.sql import functions as F
 from lakeprep.functions.readers import read_int
 from lakeprep.operators import monitoring, profiling
 from lakeprep.operators.records import DATA_COLUMNS, KEY
+from lakeprep.plans.sql_text import read_int as sql_read_int
+from lakeprep.plans.sql_text import read_ts
 from lakeprep.plans.user_versions import load_drops, user_records
 
+HOT_KEYS_SQL = """
+WITH c AS (SELECT id, count(*) AS n_rows FROM user_records WHERE id IS NOT NULL GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, id) AS INTEGER) AS rank, id, n_rows,
+       n_rows / (SELECT count(*) FROM user_records) AS share
+FROM c ORDER BY n_rows DESC, id LIMIT 10
+"""
+
+APPROX_HOT_KEYS_SQL = """
+SELECT id, count(*) / (SELECT count(*) FROM user_records) AS approx_share
+FROM user_records WHERE id IS NOT NULL GROUP BY id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM user_records)
+"""
+
+VERSIONS_PER_KEY_HISTOGRAM_SQL = """
+WITH v AS (SELECT id, count(DISTINCT (drop_id, line_no)) AS n_versions
+           FROM user_records WHERE id IS NOT NULL GROUP BY id)
+SELECT n_versions, count(*) AS n_keys FROM v GROUP BY n_versions
+"""
+
+INVALID_KEY_ROWS_SQL = """
+SELECT drop_id, line_no, id,
+  CASE WHEN id IS NULL THEN 'null'
+       WHEN regexp_full_match(id, '\\s*') THEN 'blank'
+       WHEN regexp_matches(id, '^\\s|\\s$') THEN 'padded'
+       WHEN NOT regexp_full_match(id, '[0-9]+') THEN 'not_digits'
+       WHEN length(id) > 1 AND starts_with(id, '0') THEN 'leading_zero' END AS reason
+FROM user_records WHERE reason IS NOT NULL
+"""
+
+KEY_FORMAT_COLLISIONS_SQL = """
+WITH t AS (SELECT id, regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS tid FROM user_records WHERE id IS NOT NULL),
+d AS (SELECT id, CASE WHEN ltrim(tid, '0') = '' THEN '0' ELSE ltrim(tid, '0') END AS norm_id
+      FROM t WHERE regexp_full_match(tid, '[0-9]+'))
+SELECT norm_id, list_sort(list(DISTINCT id)) AS spellings, count(*) AS n_rows
+FROM d GROUP BY norm_id HAVING count(DISTINCT id) >= 2
+"""
+
+KEYS_WITHOUT_VALID_VERSION_SQL = f"""
+SELECT id, count(*) AS n_rows FROM user_records GROUP BY id
+HAVING count({read_ts("update_date")}) = 0
+"""
+
+_PROFILE_PARTS = []
+for _c in ["id", "name", "email", "phone", "address", "age", "create_date", "update_date", "drop_id", "line_no"]:
+    _text = _c not in ("drop_id", "line_no")
+    _len = f"length({_c})" if _text else "NULL"
+    _PROFILE_PARTS.append(
+        f"SELECT '{_c}' AS column_name, count(*) AS n_rows, count(*) - count({_c}) AS n_null, "
+        f"count(DISTINCT {_c}) AS n_distinct, CAST(min({_len}) AS INTEGER) AS min_length, "
+        f"CAST(max({_len}) AS INTEGER) AS max_length FROM user_records"
+    )
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
+
+_DOUBLE_SQL = "[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?"
+_INFER_PARTS = []
+for _c in ["id", "name", "email", "phone", "address", "age", "create_date", "update_date"]:
+    _n = f"count({_c})"
+    _shares = {
+        "int": f"count({sql_read_int(_c)}) / {_n}",
+        "bigint": f"count({sql_read_int(_c, 'BIGINT')}) / {_n}",
+        "double": f"count(CASE WHEN regexp_full_match(trim({_c}), '{_DOUBLE_SQL}') THEN 1 END) / {_n}",
+        "timestamp": f"count({read_ts(_c)}) / {_n}",
+    }
+    _case_t = " ".join(f"WHEN {_n} > 0 AND {s} >= 0.95 THEN '{t}'" for t, s in _shares.items())
+    _case_s = " ".join(f"WHEN {_n} > 0 AND {s} >= 0.95 THEN {s}" for t, s in _shares.items())
+    _INFER_PARTS.append(
+        f"SELECT '{_c}' AS column_name, CASE {_case_t} ELSE 'string' END AS inferred_type, "
+        f"{_n} AS n_values, CAST(CASE {_case_s} ELSE 1.0 END AS DOUBLE) AS share FROM user_records"
+    )
+INFER_TYPE_MAPPING_SQL = "\nUNION ALL\n".join(_INFER_PARTS)
+
+DROP_MANIFEST_CHECK_SQL = """
+WITH a AS (SELECT drop_id, count(*) AS actual_rows FROM user_records GROUP BY drop_id)
+SELECT coalesce(d.drop_id, a.drop_id) AS drop_id, d.declared_rows,
+       coalesce(a.actual_rows, 0) AS actual_rows,
+       CASE WHEN d.drop_id IS NULL THEN 'missing_manifest'
+            WHEN d.declared_rows IS NULL THEN 'undeclared'
+            WHEN d.declared_rows <> coalesce(a.actual_rows, 0) THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM load_drops d FULL OUTER JOIN a ON d.drop_id = a.drop_id
+"""
+
+DAILY_INGEST_STATS_SQL = """
+WITH d AS (SELECT drop_id, CAST(landed_at AS DATE) AS landing_day, source FROM load_drops),
+g AS (SELECT landing_day, source, count(*) AS n_drops FROM d GROUP BY ALL),
+r AS (SELECT landing_day, source, count(*) AS n_rows, count(DISTINCT u.id) AS n_distinct_ids,
+             count(*) - count(u.id) AS n_null_ids
+      FROM user_records u JOIN d USING (drop_id) GROUP BY ALL)
+SELECT g.landing_day, g.source, g.n_drops, coalesce(r.n_rows, 0) AS n_rows,
+       coalesce(r.n_distinct_ids, 0) AS n_distinct_ids, coalesce(r.n_null_ids, 0) AS n_null_ids
+FROM g LEFT JOIN r USING (landing_day, source)
+"""
+
+CAST_COLUMN_NULL_ON_ERROR_SQL = f"""
+SELECT drop_id, line_no, age AS age_raw, {sql_read_int("age")} AS age FROM user_records
+"""
+
+# Exact counterparts of the estimating jobs, for checking their error bounds.
+EXACT_DISTINCT_IDS_PER_DROP_SQL = """
+SELECT drop_id, CAST(count(DISTINCT id) AS DOUBLE) AS exact_ids FROM user_records GROUP BY drop_id
+"""
+
+FRESHNESS_LAGS_SQL = f"""
+SELECT d.source, epoch_us(d.landed_at) / 1e6 - epoch_us({read_ts("u.update_date")}) / 1e6 AS lag
+FROM user_records u JOIN load_drops d USING (drop_id)
+WHERE {read_ts("u.update_date")} IS NOT NULL
+"""
+
 
 def hot_keys(spark: SparkSession, lake_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` user ids with the most rows and their share of all rows."""

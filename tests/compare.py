@@ -41,11 +41,13 @@ def _norm(v):
             return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
+        if v == v.normalize():
+            return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return pd.Timestamp(v).isoformat()
+        return _norm(pd.Timestamp(v))
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
