@@ -13,6 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     os.environ.setdefault("TZ", "UTC")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
     session = build_session(
         master="local[4]",
         app_name="lakeprep-tests",
