@@ -58,21 +58,19 @@ def read_double(c: Column | str) -> Column:
 def read_timestamp(c: Column | str, ntz: bool = False) -> Column:
     """Read a timestamp in UTC (or as a zone-less ``timestamp_ntz``), else NULL.
 
-    Impossible dates such as February 30 give NULL through ``try_make_timestamp``.
+    The pattern check decides which spellings are accepted; the value itself comes from
+    Spark's native string-to-timestamp cast of a normalized spelling (date-only values
+    get midnight, and an explicit ``Z`` pins UTC whatever the session zone).  The cast
+    validates the calendar, so February 30 gives NULL, and it needs no exceptions or
+    regex splitting per row.
     """
     text = F.trim(_col(c))
-    parts = F.split(text, "[-T :Z]")
-    year = F.get(parts, 0).try_cast("int")
-    month = F.get(parts, 1).try_cast("int")
-    day = F.get(parts, 2).try_cast("int")
-    hour = F.coalesce(F.get(parts, 3).try_cast("int"), F.lit(0))
-    minute = F.coalesce(F.get(parts, 4).try_cast("int"), F.lit(0))
-    second = F.coalesce(F.get(parts, 5).try_cast("decimal(8,6)"), F.lit(0))
-    if ntz:
-        value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    else:
-        value = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN) & (year >= 1), value)
+    without_zone = F.when(text.endswith("Z"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    with_time = F.when(F.instr(without_zone, ":") == 0, F.concat(without_zone, F.lit(" 00:00:00"))).otherwise(
+        without_zone
+    )
+    value = with_time.try_cast("timestamp_ntz") if ntz else F.concat(with_time, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & ~text.startswith("0000"), value)
 
 
 def normalize_type_name(name: str) -> str:
