@@ -32,7 +32,8 @@ QUALIFY row_number() OVER (
   PARTITION BY id ORDER BY {_TS} DESC NULLS LAST, drop_id DESC, line_no DESC) = 1
 """
 
-DISTINCT_ON_KEY_SQL = "SELECT DISTINCT id FROM user_records"
+# The keys distinct_on_key keeps (which row survives per key is open).
+DISTINCT_USER_IDS_SQL = "SELECT DISTINCT id FROM user_records"
 
 EXACT_DUPLICATE_ROWS_SQL = f"""
 SELECT drop_id, line_no, id, name, email, phone, address, age, create_date, update_date,

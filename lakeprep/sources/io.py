@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "none", "uncompressed")
+PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "lz4_raw", "none", "uncompressed")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
