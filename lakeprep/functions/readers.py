@@ -73,6 +73,28 @@ def read_timestamp(c: Column | str, ntz: bool = False) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN) & ~text.startswith("0000"), value)
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_instant(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as an instant, reading a zone-less ``timestamp_ntz`` as UTC.
+
+    Casting ``timestamp_ntz`` to ``timestamp`` would read it in the session time zone;
+    counting microseconds from the epoch keeps the result independent of the session.
+    """
+    c = F.col(name)
+    if df.schema[name].dataType.typeName() == "timestamp_ntz":
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), c))
+    return c
+
+
+def timestamp_literal(df, name: str, moment: str) -> Column:
+    """The moment ``moment`` (UTC wall clock) typed like column ``name`` of ``df``."""
+    if df.schema[name].dataType.typeName() == "timestamp_ntz":
+        return F.lit(moment).cast("timestamp_ntz")
+    return F.lit(moment + "Z").cast("timestamp")
+
+
 def normalize_type_name(name: str) -> str:
     """Lower-case a type name and drop spaces, so ``' Decimal(5, 2) '`` is ``decimal(5,2)``."""
     return "".join(name.split()).lower()

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprep.functions.readers import timestamp_literal, utc_instant
 from lakeprep.operators.dedup import latest_per_key
 from lakeprep.operators.ordering import with_position
 from lakeprep.operators.records import null_safe_equal
@@ -91,7 +92,7 @@ def late_arrivals(rows: DataFrame, key: str, ts: str, arrival: str) -> DataFrame
     per_arrival = rows.groupBy(key, arrival).agg(F.max(ts).alias("__max_ts"))
     earlier = (
         Window.partitionBy(key)
-        .orderBy(F.unix_micros(F.col(arrival).cast("timestamp")))
+        .orderBy(F.unix_micros(utc_instant(rows, arrival)))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     prior = per_arrival.select(key, arrival, F.max("__max_ts").over(earlier).alias("newer_ts"))
@@ -103,7 +104,7 @@ def late_arrivals(rows: DataFrame, key: str, ts: str, arrival: str) -> DataFrame
 
 def rows_landed_by(rows: DataFrame, drops: DataFrame, moment: str, landed: str = "landed_at") -> DataFrame:
     """Rows of drops that had landed at or before ``moment`` (a timestamp literal)."""
-    landed_ids = drops.filter(F.col(landed) <= F.lit(moment).cast("timestamp")).select("drop_id")
+    landed_ids = drops.filter(F.col(landed) <= timestamp_literal(drops, landed, moment)).select("drop_id")
     return rows.join(landed_ids, "drop_id", "left_semi")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.readers import read_timestamp
+from lakeprep.functions.readers import read_timestamp, utc_instant
 
 
 def manifest_reconciliation(rows: DataFrame, drops: DataFrame) -> DataFrame:
@@ -71,11 +71,12 @@ def freshness_quantiles(
     ``percentile_approx`` keeps a bounded summary per source; ``accuracy`` 10000 bounds
     the rank error to 1/10000.
     """
+    manifest = drops.select("drop_id", utc_instant(drops, "landed_at").alias("landed_at"), "source")
     lagged = (
         rows.select("drop_id", read_timestamp(ts_text).alias("__ts"))
         .filter(F.col("__ts").isNotNull())
-        .join(drops.select("drop_id", "landed_at", "source"), "drop_id")
-        .select("source", ((F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros("__ts")) / F.lit(1e6)).alias("lag"))
+        .join(manifest, "drop_id")
+        .select("source", ((F.unix_micros("landed_at") - F.unix_micros("__ts")) / F.lit(1e6)).alias("lag"))
     )
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     return lagged.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("__q")).select(

@@ -178,13 +178,18 @@ INFERENCE_LADDER = [
 def infer_types(df: DataFrame, columns: Sequence[str], threshold: float = 0.95) -> DataFrame:
     """For each column, the first type of :data:`INFERENCE_LADDER` that at least
     ``threshold`` of its non-NULL values read as, else ``string``; with ``n_values`` and the
-    ``share`` reading as the chosen type (1.0 for string)."""
-    aggs = []
+    ``share`` reading as the chosen type (1.0 for string).
+
+    The readability flags are computed in one projection (so each column is trimmed and
+    matched once per row) and summed in one global aggregation with map-side partial sums.
+    """
+    flags = []
     for c in columns:
-        aggs.append(F.count(c).alias(f"{c}__n"))
+        flags.append(F.col(c).isNotNull().cast("int").alias(f"{c}__n"))
         for name, reader in INFERENCE_LADDER:
-            aggs.append(F.count(reader(F.col(c))).alias(f"{c}__{name}"))
-    counts = df.agg(*aggs)
+            flags.append(reader(F.col(c)).isNotNull().cast("int").alias(f"{c}__{name}"))
+    names = [f"{c}__n" for c in columns] + [f"{c}__{name}" for c in columns for name, _ in INFERENCE_LADDER]
+    counts = df.select(*flags).agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
     rows = []
     for c in columns:
         n = F.col(f"{c}__n")

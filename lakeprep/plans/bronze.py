@@ -34,7 +34,7 @@ def read_raw_folder(spark: SparkSession, path: str, manifest: DataFrame | None =
     """A raw folder of CSV files as (``file_name``, ``content``), one row per file.
 
     With a ``manifest`` of (``file_id``, ``file_name``, ...) rows, files are matched to
-    their manifest row by path suffix and carry its columns.
+    their manifest row by base name (an equi-join) and carry its columns.
     """
     files = (
         spark.read.option("wholetext", "true")
@@ -44,7 +44,14 @@ def read_raw_folder(spark: SparkSession, path: str, manifest: DataFrame | None =
     )
     if manifest is None:
         return files.withColumnRenamed("path", "file_name")
-    return files.join(manifest, F.col("path").endswith(F.col("file_name"))).drop("path")
+    keyed = files.withColumn("__base", base_name(F.col("path"))).drop("path")
+    listed = manifest.withColumn("__base", base_name(F.col("file_name")))
+    return keyed.join(listed, "__base").drop("__base")
+
+
+def base_name(path):
+    """The last path segment of a file path or URI."""
+    return F.regexp_extract(path, r"[^/]+$", 0)
 
 
 def write_checked(df: DataFrame, destination: str, mode: str = "errorifexists") -> DataFrame:

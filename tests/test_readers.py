@@ -4,7 +4,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep.functions.readers import read_bigint, read_double, read_int, read_timestamp, reader_for
+from lakeprep.functions.readers import (
+    read_bigint,
+    read_double,
+    read_int,
+    read_timestamp,
+    reader_for,
+    timestamp_literal,
+    utc_instant,
+)
 
 TS_CASES = [
     ("2024-01-01 08:00:00", dt.datetime(2024, 1, 1, 8, 0, 0)),
@@ -102,3 +110,16 @@ def test_read_bigint_and_double(spark):
 def test_reader_for(spark, type_name, raw, expected):
     df = spark.createDataFrame([(raw,)], "s string")
     assert df.select(reader_for(type_name)(F.col("s"))).first()[0] == expected
+
+
+def test_utc_instant_ignores_the_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 0, 0),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        micros = df.select(F.unix_micros(utc_instant(df, "t"))).first()[0]
+        kept = df.filter(F.col("t") <= timestamp_literal(df, "t", "2024-07-01 00:00:00")).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert micros == int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert kept == 1
