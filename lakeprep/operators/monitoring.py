@@ -86,3 +86,34 @@ def freshness_quantiles(
         F.col("__q")[1].cast("double").alias("p90"),
         F.col("__q")[2].cast("double").alias("p99"),
     )
+
+
+def drop_health(rows: DataFrame, drops: DataFrame, key: str = "id", ts_text: str = "update_date") -> DataFrame:
+    """One line per drop seen in the rows or the manifest: rows received, extra full
+    copies (rows beyond one per record number), NULL keys, keys that are not clean
+    decimal numbers, NULL and unreadable update times, and the manifest's landing time,
+    source and declared count.
+
+    One aggregation per drop; the distinct record count is planned by Spark as an
+    aggregate on (drop, record) followed by one on drop, both with partial aggregation.
+    """
+    k = F.col(key)
+    clean_key = k.rlike(r"^[0-9]+$") & ~((F.length(k) > 1) & k.startswith("0"))
+    per_drop = rows.groupBy("drop_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) - F.countDistinct("line_no")).alias("n_repeated_rows"),
+        F.count(F.when(k.isNull(), 1)).alias("n_null_ids"),
+        F.count(F.when(k.isNotNull() & ~clean_key, 1)).alias("n_unclean_ids"),
+        F.count(F.when(F.col(ts_text).isNull(), 1)).alias("n_null_update"),
+        F.count(F.when(F.col(ts_text).isNotNull() & read_timestamp(ts_text).isNull(), 1)).alias("n_unreadable_update"),
+    )
+    manifest = drops.select("drop_id", "landed_at", "source", "declared_rows")
+    joined = manifest.join(per_drop, "drop_id", "full_outer")
+    counts = ["n_rows", "n_repeated_rows", "n_null_ids", "n_unclean_ids", "n_null_update", "n_unreadable_update"]
+    return joined.select(
+        "drop_id",
+        "landed_at",
+        "source",
+        "declared_rows",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )

@@ -109,6 +109,24 @@ CAST_COLUMN_NULL_ON_ERROR_SQL = f"""
 SELECT drop_id, line_no, age AS age_raw, {sql_read_int("age")} AS age FROM user_records
 """
 
+DROP_QUALITY_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT drop_id, count(*) AS n_rows, count(*) - count(DISTINCT line_no) AS n_repeated_rows,
+         count(*) - count(id) AS n_null_ids,
+         count(CASE WHEN id IS NOT NULL AND NOT (regexp_full_match(id, '[0-9]+')
+                     AND NOT (length(id) > 1 AND starts_with(id, '0'))) THEN 1 END) AS n_unclean_ids,
+         count(*) - count(update_date) AS n_null_update,
+         count(CASE WHEN update_date IS NOT NULL AND {read_ts("update_date")} IS NULL THEN 1 END)
+           AS n_unreadable_update
+  FROM user_records GROUP BY drop_id)
+SELECT coalesce(d.drop_id, r.drop_id) AS drop_id, d.landed_at, d.source, d.declared_rows,
+       coalesce(r.n_rows, 0) AS n_rows, coalesce(r.n_repeated_rows, 0) AS n_repeated_rows,
+       coalesce(r.n_null_ids, 0) AS n_null_ids, coalesce(r.n_unclean_ids, 0) AS n_unclean_ids,
+       coalesce(r.n_null_update, 0) AS n_null_update,
+       coalesce(r.n_unreadable_update, 0) AS n_unreadable_update
+FROM load_drops d FULL OUTER JOIN r ON d.drop_id = r.drop_id
+"""
+
 # Exact counterparts of the estimating jobs, for checking their error bounds.
 EXACT_DISTINCT_IDS_PER_DROP_SQL = """
 SELECT drop_id, CAST(count(DISTINCT id) AS DOUBLE) AS exact_ids FROM user_records GROUP BY drop_id
@@ -185,3 +203,9 @@ def cast_column_null_on_error(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ``age`` column read as int in place; unreadable values become NULL."""
     rows = user_records(spark, lake_dir)
     return rows.select("drop_id", "line_no", F.col("age").alias("age_raw"), read_int("age").alias("age"))
+
+
+def drop_quality_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One health line per drop: rows, full repeats, bad keys and unreadable update times
+    next to the manifest's landing time, source and declared count."""
+    return monitoring.drop_health(user_records(spark, lake_dir), load_drops(spark, lake_dir), KEY, "update_date")
