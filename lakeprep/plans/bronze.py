@@ -17,7 +17,7 @@ from lakeprep.plans.snapshots import USERS_TABLE, publish
 from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.session import new_work_dir
 from lakeprep.sources import csv_text
-from lakeprep.sources.io import read_table, write_parquet
+from lakeprep.sources.io import read_csv, read_table, write_parquet
 
 BRONZE_COLUMNS = ["file_id", "record_no", *DATA_COLUMNS]
 
@@ -37,9 +37,8 @@ def read_raw_folder(spark: SparkSession, path: str, manifest: DataFrame | None =
     their manifest row by base name (an equi-join) and carry its columns.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
     if manifest is None:
@@ -67,6 +66,20 @@ def write_checked(df: DataFrame, destination: str, mode: str = "errorifexists")
     return back
 
 
+def convert_csv_folder(
+    spark: SparkSession, source: str, destination: str, mode: str = "errorifexists", **csv_options: str
+) -> DataFrame:
+    """Convert a folder of CSV files that share one header into all-string Parquet.
+
+    Spark's CSV reader (header on, no type inference) reads the files in parallel splits;
+    rows, names and values are written unchanged, read back and row-count checked.  Pass
+    ``multiLine=True`` when quoted values hold line breaks (files are then read whole), and
+    ``enforceSchema=False`` to reject files whose header differs from the first file's.
+    """
+    rows = read_csv(spark, source, **csv_options)
+    return write_checked(rows, destination, mode)
+
+
 def convert_files(files: DataFrame, destination: str, columns: Sequence[str] = DATA_COLUMNS, mode: str = "errorifexists") -> DataFrame:
     """Every record of every file as one all-string row, columns matched by header name,
     written as Parquet to ``destination`` and read back after a row-count check."""
