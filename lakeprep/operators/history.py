@@ -1,12 +1,11 @@
 """Version histories and point-in-time snapshots of keyed records.
 
 Per-key sequences (version numbers, previous and next versions) are built without a
-window partitioned by the key, because one key may hold a large share of all rows.
-Versions are numbered in one global range-partitioned order (see
-:func:`lakeprep.operators.ordering.with_position`); a key's first position comes from an
-aggregate, and neighbours are found by joining on position plus or minus one.  Every
-shuffle is keyed by something that spreads a hot key: the position, or the key after
-map-side aggregation.
+window partitioned by the key alone, because one key may hold a large share of all rows:
+the rows are range-sorted by (key, order) once, and the windows run per (partition, key)
+with the runs that cross partition boundaries completed from a per-partition summary
+(see :func:`sequence_versions`).  Every shuffle is keyed by something that spreads a hot
+key: the sort order, the (partition, key) pair, or the key after map-side aggregation.
 """
 
 from __future__ import annotations
@@ -15,13 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeprep.functions.readers import timestamp_literal, utc_instant
 from lakeprep.operators.dedup import latest_per_key
-from lakeprep.operators.ordering import with_position
 from lakeprep.operators.records import null_safe_equal
 
-_POS = "__pos"
+_PID = "__pid"
+_LOCAL = "__local"
 
 
 def sequence_versions(
@@ -36,24 +36,93 @@ def sequence_versions(
     Adds ``version_no`` (from 1), ``next_<c>`` for each column in ``carry_next`` and
     ``prev_<c>`` for each column in ``carry_prev`` (NULL at the ends of a key's history).
     ``versions`` must hold distinct rows with a non-NULL ``key``.
+
+    The rows are sorted once by (key, order) with range partitioning and checkpointed, so
+    each key's versions form a contiguous run that may span several partitions but never
+    crowds one.  Version numbers and neighbours are then windows per (partition, key),
+    whose groups are bounded by the partition size however hot a key is; the runs that
+    cross a partition boundary are completed from a summary with one row per partition
+    (first and last row, run lengths), which is small enough to compute on the driver.
+    One shuffle redistributes the sorted rows for the windows.
     """
-    positioned = with_position(versions, [F.col(key).asc()] + [F.col(c).asc() for c in order], _POS)
-    first = positioned.groupBy(key).agg(F.min(_POS).alias("__first"))
-    numbered = positioned.join(first, key).withColumn(
-        "version_no", (F.col(_POS) - F.col("__first") + 1).cast("int")
-    ).drop("__first")
-    out = numbered
-    if carry_next:
-        nxt = positioned.select(
-            (F.col(_POS) - 1).alias(_POS), F.col(key).alias("__nkey"), *[F.col(c).alias("next_" + c) for c in carry_next]
+    spark = versions.sparkSession
+    carry = list(dict.fromkeys([*carry_next, *carry_prev]))
+    sorted_rows = versions.orderBy(F.col(key).asc(), *[F.col(c).asc() for c in order], F.rand(seed=17)).checkpoint(
+        eager=True
+    )
+    tagged = sorted_rows.withColumn(_PID, F.spark_partition_id()).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
+    )
+    edge = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in carry])
+    ends = tagged.groupBy(_PID).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by(edge, F.col(_LOCAL)).alias("first"),
+        F.max_by(edge, F.col(_LOCAL)).alias("last"),
+    )
+    runs = (
+        tagged.join(F.broadcast(ends.select(_PID, F.col("first.k").alias("fk"), F.col("last.k").alias("lk"))), _PID)
+        .groupBy(_PID)
+        .agg(
+            F.count(F.when(F.col(key) == F.col("fk"), 1)).alias("first_run"),
+            F.count(F.when(F.col(key) == F.col("lk"), 1)).alias("last_run"),
         )
-        out = out.join(nxt, (out[_POS] == nxt[_POS]) & (out[key] == nxt["__nkey"]), "left").drop(nxt[_POS]).drop("__nkey")
-    if carry_prev:
-        prv = positioned.select(
-            (F.col(_POS) + 1).alias(_POS), F.col(key).alias("__pkey"), *[F.col(c).alias("prev_" + c) for c in carry_prev]
+    )
+    parts = sorted(ends.join(runs, _PID).collect(), key=lambda r: r[_PID])
+    boundary_rows = []
+    carried_base = {}
+    for i, p in enumerate(parts):
+        prev = parts[i - 1] if i > 0 else None
+        nxt = parts[i + 1] if i + 1 < len(parts) else None
+        continues = prev is not None and prev["last"]["k"] == p["first"]["k"]
+        base = 0
+        if continues:
+            base = prev["last_run"] + (carried_base[i - 1] if prev["first"]["k"] == p["first"]["k"] else 0)
+        carried_base[i] = base
+        next_continues = nxt is not None and nxt["first"]["k"] == p["last"]["k"]
+        boundary_rows.append(
+            (
+                p[_PID],
+                p["n"],
+                p["first"]["k"],
+                continues,
+                base,
+                next_continues,
+                *[prev["last"][c] if continues else None for c in carry_prev],
+                *[nxt["first"][c] if next_continues else None for c in carry_next],
+            )
         )
-        out = out.join(prv, (out[_POS] == prv[_POS]) & (out[key] == prv["__pkey"]), "left").drop(prv[_POS]).drop("__pkey")
-    return out.drop(_POS)
+    types = {f.name: f.dataType for f in versions.schema.fields}
+    schema = T.StructType(
+        [
+            T.StructField(_PID, T.IntegerType()),
+            T.StructField("__n", T.LongType()),
+            T.StructField("__first_key", types[key]),
+            T.StructField("__continues", T.BooleanType()),
+            T.StructField("__base", T.LongType()),
+            T.StructField("__next_continues", T.BooleanType()),
+            *[T.StructField("__bprev_" + c, types[c]) for c in carry_prev],
+            *[T.StructField("__bnext_" + c, types[c]) for c in carry_next],
+        ]
+    )
+    # One row per non-empty partition: the size of this broadcast is bounded by the
+    # partition count, not by the data.
+    boundaries = spark.createDataFrame(boundary_rows, schema)
+    joined = tagged.join(F.broadcast(boundaries), _PID)
+    w = Window.partitionBy(_PID, key).orderBy(_LOCAL)
+    continued_run = F.col("__continues") & (F.col(key) == F.col("__first_key"))
+    columns = [F.col(c) for c in versions.columns]
+    columns.append(
+        (F.row_number().over(w) + F.when(continued_run, F.col("__base")).otherwise(F.lit(0))).cast("int").alias("version_no")
+    )
+    no_previous = F.lag(_LOCAL).over(w).isNull()
+    no_next = F.lead(_LOCAL).over(w).isNull()
+    for c in carry_next:
+        boundary = F.when((F.col(_LOCAL) == F.col("__n") - 1) & F.col("__next_continues"), F.col("__bnext_" + c))
+        columns.append(F.when(no_next, boundary).otherwise(F.lead(c).over(w)).alias("next_" + c))
+    for c in carry_prev:
+        boundary = F.when((F.col(_LOCAL) == 0) & F.col("__continues"), F.col("__bprev_" + c))
+        columns.append(F.when(no_previous, boundary).otherwise(F.lag(c).over(w)).alias("prev_" + c))
+    return joined.select(*columns)
 
 
 def validity_history(versions: DataFrame, key: str, ts: str, tiebreakers: Sequence[str]) -> DataFrame:

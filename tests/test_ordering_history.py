@@ -66,3 +66,15 @@ def test_late_arrivals(spark):
     ).withColumn("landed_at", F.to_timestamp("landed_at"))
     out = history.late_arrivals(rows, "id", "ts", "landed_at").collect()
     assert sorted((r["drop_id"], r["ts"], r["newer_ts"]) for r in out) == [(2, 5, 10), (3, 7, 10), (4, 8, 10)]
+
+
+def test_sequence_versions_when_one_key_fills_whole_partitions(spark):
+    rows = [("hot", i % 97, 0, i, str(i % 5)) for i in range(4000)] + [(f"k{i}", i, 0, i, None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, ts int, drop_id int, line_no int, name string")
+    out = history.sequence_versions(df, "id", ["ts", "drop_id", "line_no"], carry_next=["ts"], carry_prev=["name"])
+    hot = out.filter("id = 'hot'").orderBy("version_no").collect()
+    assert [r["version_no"] for r in hot] == list(range(1, 4001))
+    expected = sorted(rows[:4000], key=lambda r: (r[1], r[3]))
+    assert [r["line_no"] for r in hot] == [e[3] for e in expected]
+    assert [r["prev_name"] for r in hot] == [None] + [e[4] for e in expected[:-1]]
+    assert [r["next_ts"] for r in hot] == [e[1] for e in expected[1:]] + [None]
