@@ -1,6 +1,7 @@
 """Drop-by-drop batch jobs: incremental bronze ingestion and snapshot upserts.
 
-Both jobs take drops in landing order (``landed_at``, then ``drop_id``; drops missing
+Both jobs land the rows of pending drops once, partitioned by drop, then take drops in
+landing order (``landed_at``, then ``drop_id``; drops missing
 from the manifest last, by id), commit each unit of work by appending a record to a
 commit log, and skip committed drops when run again, so a run stopped anywhere resumes
 without loss or repeats.  Data written by an uncommitted attempt is never visible:
@@ -65,6 +66,26 @@ def _units(ids: list[int], size: int) -> list[list[int]]:
     return [ids[i : i + size] for i in range(0, len(ids), size)]
 
 
+def _land_pending(rows: DataFrame, pending: list[int], landing_dir: str) -> str:
+    """Write the rows of pending drops once, partitioned by drop, so that each unit of
+    work reads only its own drops (partition pruning) instead of scanning all rows."""
+    spark = rows.sparkSession
+    ids = spark.createDataFrame([(d,) for d in pending], "drop_id bigint")
+    rows.join(ids, "drop_id", "left_semi").write.partitionBy("drop_id").parquet(landing_dir)
+    return landing_dir
+
+
+def _landed(spark: SparkSession, landing_dir: str | None) -> DataFrame | None:
+    """The landed rows, listed once; each unit then prunes to its own partitions."""
+    if landing_dir is None:
+        return None
+    return spark.read.parquet(landing_dir).withColumn("drop_id", F.col("drop_id").cast("long"))
+
+
+def _unit_rows(landed: DataFrame, unit: list[int], columns: list[str]) -> DataFrame:
+    return landed.filter(F.col("drop_id").isin(unit)).select(*columns)
+
+
 def ingest_drops(
     rows: DataFrame,
     drops: DataFrame,
@@ -81,10 +102,13 @@ def ingest_drops(
     Returns the visible bronze table.
     """
     spark = rows.sparkSession
-    for n, unit in enumerate(_units(_pending(spark, rows, drops, log_dir), drops_per_unit)):
+    pending = _pending(spark, rows, drops, log_dir)
+    landing = _land_pending(rows, pending, new_work_dir(spark, "landing-drops")) if pending else None
+    landed = _landed(spark, landing)
+    for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
-        batch = rows.filter(F.col("drop_id").isin(unit))
+        batch = _unit_rows(landed, unit, rows.columns)
         (
             batch.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -144,12 +168,16 @@ def merge_drops_into_snapshot(
     spark = rows.sparkSession
     order = [F.col(SNAPSHOT_ORDER_TS).desc_nulls_last(), F.col("drop_id").desc(), F.col("line_no").desc()]
     typed_cols = USER_COLUMNS + [SNAPSHOT_ORDER_TS]
-    for n, unit in enumerate(_units(_pending(spark, rows, drops, log_dir), drops_per_unit)):
+    pending = _pending(spark, rows, drops, log_dir)
+    landing = _land_pending(rows, pending, new_work_dir(spark, "landing-drops")) if pending else None
+    landed = _landed(spark, landing)
+    version = _current_version(spark, log_dir)
+    for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
-        version = _current_version(spark, log_dir) + 1
+        version += 1
         incoming = mappings.apply_type_mapping(
-            rows.filter(F.col("drop_id").isin(unit)).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date")),
+            _unit_rows(landed, unit, rows.columns).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date")),
             mapping,
         ).select(*typed_cols)
         current = _snapshot_version(spark, snapshot_dir, version - 1)
