@@ -217,9 +217,9 @@ def late_versions(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     landed = rows.join(load_drops(spark, lake_dir).select("drop_id", "landed_at"), "drop_id")
     late = history.late_arrivals(landed, KEY, VERSION_TS, "landed_at")
-    return late.select(
-        "drop_id", "line_no", KEY, F.col(VERSION_TS).alias("update_ts"), "newer_ts"
-    ).dropDuplicates(["drop_id", "line_no"])
+    # Rows sharing (drop_id, line_no) are full copies, so their alerts are identical;
+    # a plain distinct (hash aggregate on all columns) keeps one.
+    return late.select("drop_id", "line_no", KEY, F.col(VERSION_TS).alias("update_ts"), "newer_ts").distinct()
 
 
 def as_of_snapshot(spark: SparkSession, lake_dir: str, moment: str = AS_OF_MOMENT) -> DataFrame:
