@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators import dedup, mappings
 from lakeprep.operators.records import DATA_COLUMNS, KEY, VERSION_TS, newest_first_order, with_version_ts
-from lakeprep.plans.snapshots import USERS_TABLE, publish
+from lakeprep.plans.snapshots import USERS_TABLE, build_typed_snapshot, publish
 from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.session import new_work_dir
 from lakeprep.sources import csv_text
@@ -80,6 +80,25 @@ def convert_csv_folder(
     return write_checked(rows, destination, mode)
 
 
+def snapshot_from_csv_folder(
+    spark: SparkSession,
+    source: str,
+    bronze_destination: str,
+    keys: Sequence[str],
+    order: Sequence,
+    mapping: Sequence[tuple[str, str]],
+    on_error: str = "null",
+    mode: str = "errorifexists",
+    **csv_options: str,
+) -> DataFrame:
+    """CSV folder to a typed current snapshot: convert to all-string bronze Parquet (written
+    first), keep the latest row per ``keys`` by ``order`` (columns of the bronze rows, with
+    directions), then retype by ``mapping`` (see
+    :func:`lakeprep.plans.snapshots.build_typed_snapshot` for ``on_error``)."""
+    bronze = convert_csv_folder(spark, source, bronze_destination, mode, **csv_options)
+    return build_typed_snapshot(bronze, list(keys), list(order), list(mapping), on_error)
+
+
 def convert_files(files: DataFrame, destination: str, columns: Sequence[str] = DATA_COLUMNS, mode: str = "errorifexists") -> DataFrame:
     """Every record of every file as one all-string row, columns matched by header name,
     written as Parquet to ``destination`` and read back after a row-count check."""
