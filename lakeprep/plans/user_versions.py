@@ -190,10 +190,12 @@ def superseded_versions(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def _dated_versions(spark: SparkSession, lake_dir: str, extra: list[str]) -> DataFrame:
     rows = with_version_ts(user_records(spark, lake_dir))
+    # Rows sharing (drop_id, line_no) are full copies, so a distinct over the selected
+    # columns keeps each version once (a hash aggregate, no sort).
     return (
         rows.filter(F.col(KEY).isNotNull() & F.col(VERSION_TS).isNotNull())
         .select(KEY, VERSION_TS, "drop_id", "line_no", *extra)
-        .dropDuplicates([KEY, VERSION_TS, "drop_id", "line_no"])
+        .distinct()
     )
 
 
