@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -55,14 +56,14 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def split_records(text: str | None) -> tuple[list[str], list[list[str]], bool, bool]:
-    """(header, records, has_bom, crlf) of one file's text.
+def iter_records(text: str | None) -> tuple[list[str], Iterator[list[str]], bool, bool]:
+    """(header, records, has_bom, crlf) of one file's text, the records as a lazy iterator.
 
     A leading byte-order mark is dropped; CRLF and LF both end records; blank lines are
     not records; fields keep their text exactly (empty fields stay empty strings).
     """
     if text is None:
-        return [], [], False, False
+        return [], iter(()), False, False
     has_bom = text.startswith(BOM)
     if has_bom:
         text = text[1:]
@@ -70,6 +71,12 @@ def split_records(text: str | None) -> tuple[list[str], list[list[str]], bool, b
     crlf = first_break > 0 and text[first_break - 1] == "\r"
     rows = (r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r)
     header = next(rows, [])
+    return header, rows, has_bom, crlf
+
+
+def split_records(text: str | None) -> tuple[list[str], list[list[str]], bool, bool]:
+    """:func:`iter_records` with the records in a list."""
+    header, rows, has_bom, crlf = iter_records(text)
     return header, list(rows), has_bom, crlf
 
 
@@ -84,9 +91,12 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return batch
 
     for batch in batches:
-        for file_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            header, records, has_bom, crlf = split_records(text)
-            for record_no, fields in enumerate([header, *records]):
+        ids, contents = batch.column(0), batch.column(1)
+        for i in range(batch.num_rows):
+            # One file's text at a time is turned into a Python string.
+            file_id, text = ids[i].as_py(), contents[i].as_py()
+            header, records, has_bom, crlf = iter_records(text)
+            for record_no, fields in enumerate(itertools.chain([header], records)):
                 cols["file_id"].append(file_id)
                 cols["record_no"].append(record_no)
                 cols["header"].append(header)
