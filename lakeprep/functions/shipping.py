@@ -1,6 +1,6 @@
 """Let Python workers run this package's UDFs without the package installed on them.
 
-Functions are normally pickled by reference (module and name), so every worker must be
+Functions are normally pickled as a module name plus a function name, so every worker must be
 able to import this package.  Modules registered here are pickled by value instead; the
 functions they hold only use the standard library, pandas, NumPy and Arrow, which every
 PySpark worker has.  Installing the package on the cluster works as well.

@@ -153,7 +153,7 @@ def raw_to_bronze_strict(
     files = load_files(spark, lake_dir)
     records = csv_text.csv_records(files).checkpoint(eager=True)
     expected = F.array(*[F.lit(c) for c in DATA_COLUMNS])
-    verdict = records.groupBy("file_id").agg(
+    file_checks = records.groupBy("file_id").agg(
         (F.first("header") == expected).alias("header_ok"),
         F.count(F.when((F.col("record_no") > 0) & (F.size("fields") != len(DATA_COLUMNS)), 1)).alias("n_ragged"),
     ).select(
@@ -162,8 +162,8 @@ def raw_to_bronze_strict(
         .when(F.col("n_ragged") > 0, F.lit("ragged_record"))
         .alias("reason"),
     )
-    accepted = verdict.filter(F.col("reason").isNull()).select("file_id")
-    rejected = verdict.filter(F.col("reason").isNotNull())
+    accepted = file_checks.filter(F.col("reason").isNull()).select("file_id")
+    rejected = file_checks.filter(F.col("reason").isNotNull())
     quarantine_destination = quarantine_destination or new_work_dir(spark, "quarantine-files")
     write_parquet(files.join(rejected, "file_id"), quarantine_destination)
     destination = destination or new_work_dir(spark, "bronze-users-strict-files")

@@ -23,7 +23,7 @@ def records(spark):
     return csv_text.csv_records(files).cache()
 
 
-def test_split_records_reference_cases():
+def test_split_records_cases():
     header, rows, bom, crlf = csv_text.split_records(FILES[1][1])
     assert header == ["name", "id", "email"] and bom and crlf
     assert rows == [["Lee", "3", "l@x"], ["Multi\nline", "4", "m@x"]]
