@@ -14,6 +14,7 @@ from lakeprep.functions.readers import (
     utc_instant,
 )
 
+# Made-up spellings of times and numbers, many invalid on purpose.
 TS_CASES = [
     ("2024-01-01 08:00:00", dt.datetime(2024, 1, 1, 8, 0, 0)),
     ("2024-9-1 08:00:00", dt.datetime(2024, 9, 1, 8, 0, 0)),
