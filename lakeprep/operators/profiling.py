@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.readers import read_bigint, read_double, read_int, read_timestamp
+from lakeprep.operators.dedup import hot_values
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
 
@@ -42,9 +43,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, slack: float
     candidates; a second pass counts just those candidates exactly.  Memory is bounded
     by the candidate count in both passes, whatever the number of distinct keys.
     """
-    support = max(min_share - slack, 1e-4)
-    found = df.select(key).freqItems([key], support=support).first()
-    candidates = [c for c in (found[0] or []) if c is not None]
+    candidates = hot_values(df, key, max(min_share - slack, 1e-4))
     if not candidates:
         return df.sparkSession.createDataFrame([], f"{key} string, approx_share double")
     counts = (
