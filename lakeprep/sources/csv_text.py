@@ -29,7 +29,7 @@ from lakeprep.functions.shipping import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
 
-BOM = "﻿"
+BOM = "\ufeff"  # the byte-order mark
 # Records emitted per Arrow batch by the splitter.
 OUTPUT_BATCH_ROWS = 8192
 

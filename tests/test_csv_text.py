@@ -10,7 +10,7 @@ from lakeprep.sources import csv_text
 # Made-up raw files exercising the awkward parts of CSV.
 FILES = [
     (1, "id,name,email\n1,Ana,a@x\n2,\"Reis, João\",\n"),
-    (2, "﻿name,id,email\r\n\"Lee\",3,l@x\r\n\r\n\"Multi\nline\",4,m@x\r\n"),
+    (2, "\ufeffname,id,email\r\n\"Lee\",3,l@x\r\n\r\n\"Multi\nline\",4,m@x\r\n"),
     (3, "id,name\n"),
     (4, "id,name,email\n5,x\n6,y,z,extra\n7,\" p \",\"say \"\"hi\"\"\"\n8,,\"\"\n\n"),
     (5, ""),
