@@ -88,6 +88,11 @@ def utc_instant(df, name: str) -> Column:
     return c
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def timestamp_literal(df, name: str, moment: str) -> Column:
     """The moment ``moment`` (UTC wall clock) typed like column ``name`` of ``df``."""
     if df.schema[name].dataType.typeName() == "timestamp_ntz":

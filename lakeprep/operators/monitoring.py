@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.readers import read_timestamp, utc_instant
+from lakeprep.functions.readers import read_timestamp, utc_date, utc_instant
 
 
 def manifest_reconciliation(rows: DataFrame, drops: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def manifest_reconciliation(rows: DataFrame, drops: DataFrame) -> DataFrame:
 def daily_arrivals(rows: DataFrame, drops: DataFrame, key: str = "id") -> DataFrame:
     """Per landing day and source: ``n_drops``, ``n_rows``, ``n_distinct_ids`` (non-NULL)
     and ``n_null_ids``; rows of drops missing from the manifest are left out."""
-    day_source = drops.select("drop_id", F.to_date("landed_at").alias("landing_day"), "source")
+    day_source = drops.select("drop_id", utc_date(utc_instant(drops, "landed_at")).alias("landing_day"), "source")
     per_drops = day_source.groupBy("landing_day", "source").agg(F.count(F.lit(1)).alias("n_drops"))
     per_rows = (
         rows.select("drop_id", key)
