@@ -6,13 +6,13 @@ as denominators are scalar subqueries, evaluated once and broadcast as a single
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.readers import read_bigint, read_double, read_int, read_timestamp
-from lakeprep.operators.dedup import hot_values
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
 
@@ -35,24 +35,30 @@ def top_keys_by_rows(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their share.
+def heavy_hitters(
+    df: DataFrame, key: str, min_share: float = 0.01, slack: float = 0.001, max_items_tracked: int = 10000
+) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their estimated ``approx_share``.
 
-    One bounded-memory pass (Spark's frequent-items sketch, with ``min_share - slack``
-    support so no heavy key is missed) yields at most ``1 / (min_share - slack)``
-    candidates; a second pass counts just those candidates exactly.  Memory is bounded
-    by the candidate count in both passes, whatever the number of distinct keys.
+    One pass with bounded memory: Spark's ``approx_top_k`` keeps a frequent-items sketch
+    of at most ``max_items_tracked`` counters per task (merged across tasks), next to the
+    row count in the same aggregation.  At most ``1 / (min_share - slack)`` keys can reach
+    the reporting threshold, so that many are requested.  With 10,000 counters a count
+    estimate is off by far less than ``slack / 2`` of all rows, so reporting estimates of
+    at least ``min_share - slack / 2`` lists every key truly at ``min_share`` or above and
+    none below ``min_share - slack``.  NULL is not a key but counts in the total.
     """
-    candidates = hot_values(df, key, max(min_share - slack, 1e-4))
-    if not candidates:
-        return df.sparkSession.createDataFrame([], f"{key} string, approx_share double")
-    counts = (
-        df.filter(F.col(key).isin(candidates))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(key, (F.col("__n") / _total_rows(df)).alias("approx_share"))
+    k = int(math.ceil(1.0 / (min_share - slack))) + 1
+    sketch = df.agg(
+        F.expr(f"approx_top_k(`{key}`, {k}, {max_items_tracked})").alias("__top"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    return (
+        sketch.select(F.explode("__top").alias("__t"), "__n")
+        .filter(F.col("__t.item").isNotNull())
+        .select(F.col("__t.item").alias(key), (F.col("__t.count") / F.col("__n")).alias("approx_share"))
+        .filter(F.col("approx_share") >= min_share - slack / 2)
     )
-    return counts.filter(F.col("approx_share") >= min_share)
 
 
 def versions_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -19,10 +19,11 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, id) AS INTEGER) AS rank, id
 FROM c ORDER BY n_rows DESC, id LIMIT 10
 """
 
-APPROX_HOT_KEYS_SQL = """
-SELECT id, count(*) / (SELECT count(*) FROM user_records) AS approx_share
+# Exact shares of the keys the heavy-hitter report must find, for checking its bounds.
+EXACT_HOT_KEY_SHARES_SQL = """
+SELECT id, count(*) / (SELECT count(*) FROM user_records) AS share
 FROM user_records WHERE id IS NOT NULL GROUP BY id
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM user_records)
+HAVING count(*) >= 0.009 * (SELECT count(*) FROM user_records)
 """
 
 VERSIONS_PER_KEY_HISTOGRAM_SQL = """
@@ -145,7 +146,7 @@ def hot_keys(spark: SparkSession, lake_dir: str, n: int = 10) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, lake_dir: str, min_share: float = 0.01) -> DataFrame:
-    """User ids holding at least ``min_share`` of all rows, found with bounded memory."""
+    """User ids holding at least ``min_share`` of all rows, found in one bounded-memory pass."""
     return profiling.heavy_hitters(user_records(spark, lake_dir), KEY, min_share)
 
 

@@ -75,3 +75,13 @@ def test_freshness_quantiles_within_rank_error(spark):
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             low, high = exact(max(q - 0.01, 0)), exact(min(q + 0.01, 1))
             assert low - 1e-6 <= out[source][name] <= high + 1e-6, (source, name)
+
+
+def test_approx_hot_keys_within_bounds(spark):
+    for name in ("sf0.01", "odd"):
+        folder = lake(name)
+        exact = {r[0]: r[1] for r in duck(folder).sql(quality.EXACT_HOT_KEY_SHARES_SQL).fetchall()}
+        got = {r["id"]: r["approx_share"] for r in quality.approx_hot_keys(spark, folder).collect()}
+        assert {k for k, v in exact.items() if v >= 0.01} <= set(got)
+        assert all(exact.get(k, 0) >= 0.009 for k in got)
+        assert all(abs(got[k] - exact[k]) <= 0.001 for k in got)
