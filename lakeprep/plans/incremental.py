@@ -14,6 +14,7 @@ metadata), never rows.  Each unit of work is an ordinary distributed job.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.plans.user_versions import load_drops, user_records
 from lakeprep.session import new_work_dir
 
-COMMIT_SCHEMA = "drop_id bigint, unit bigint, committed_at timestamp"
+COMMIT_SCHEMA = "drop_id bigint, unit bigint, attempt string, committed_at timestamp"
 
 
 def drops_in_landing_order(rows: DataFrame, drops: DataFrame) -> list[int]:
@@ -51,12 +52,17 @@ def committed_drops(spark: SparkSession, log_dir: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def _commit(spark: SparkSession, log_dir: str, drop_ids: list[int], unit: int) -> None:
+def _commit(spark: SparkSession, log_dir: str, drop_ids: list[int], unit: int, attempt: str) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(d, unit, now) for d in drop_ids], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(d, unit, attempt, now) for d in drop_ids], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(log_dir)
 
 
+def _new_attempt() -> str:
+    """A fresh attempt name; the letter prefix keeps it a string under partition discovery."""
+    return "a" + uuid.uuid4().hex
+
+
 def _pending(spark: SparkSession, rows: DataFrame, drops: DataFrame, log_dir: str) -> list[int]:
     done = {r["drop_id"] for r in committed_drops(spark, log_dir).select("drop_id").collect()}
     return [d for d in drops_in_landing_order(rows, drops) if d not in done]
@@ -96,10 +102,11 @@ def ingest_drops(
 ) -> DataFrame:
     """Append the rows of each pending drop to ``bronze_dir``, in landing order.
 
-    A drop's rows go to their own ``drop_id=<id>`` folder, replacing whatever an earlier
-    failed attempt left there, and become visible when the drop is committed to the log
-    at ``log_dir``.  ``max_units`` stops after that many units (a planned stop).
-    Returns the visible bronze table.
+    Each unit of work writes its rows to a new ``attempt=<name>`` folder and becomes
+    visible when its drops and attempt are committed to the log at ``log_dir``.  Nothing
+    is ever overwritten: an attempt that stopped before its commit stays invisible and a
+    rerun writes a new attempt.  ``max_units`` stops after that many units (a planned
+    stop).  Returns the visible bronze table.
     """
     spark = rows.sparkSession
     pending = _pending(spark, rows, drops, log_dir)
@@ -108,26 +115,20 @@ def ingest_drops(
     for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
-        batch = _unit_rows(landed, unit, rows.columns)
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("drop_id")
-            .parquet(bronze_dir)
-        )
-        _commit(spark, log_dir, unit, n)
+        attempt = _new_attempt()
+        _unit_rows(landed, unit, rows.columns).write.parquet(f"{bronze_dir}/attempt={attempt}")
+        _commit(spark, log_dir, unit, n, attempt)
     return visible_bronze(spark, bronze_dir, log_dir, rows.columns)
 
 
 def visible_bronze(spark: SparkSession, bronze_dir: str, log_dir: str, columns: list[str]) -> DataFrame:
-    """Rows of committed drops only."""
-    committed = committed_drops(spark, log_dir).select("drop_id").distinct()
+    """Rows written by committed attempts only."""
+    committed = committed_drops(spark, log_dir).select("attempt").distinct()
     try:
         stored = spark.read.parquet(bronze_dir)
     except AnalysisException:
         return spark.createDataFrame([], rows_schema(spark, columns))
-    stored = stored.withColumn("drop_id", F.col("drop_id").cast("long"))
-    return stored.join(committed, "drop_id", "left_semi").select(*columns)
+    return stored.join(committed, "attempt", "left_semi").select(*columns)
 
 
 def rows_schema(spark: SparkSession, columns: list[str]) -> T.StructType:
@@ -161,9 +162,10 @@ def merge_drops_into_snapshot(
 
     Each unit reads the current snapshot version, adds the unit's typed rows, keeps the
     first row per id in the version order (raw update time read as a timestamp, NULL
-    last, then drop_id and line_no descending), writes the result as the next version and
-    commits it.  A late version never replaces a newer one, so the merge order does not
-    change the result, and merging a drop twice changes nothing.
+    last, then drop_id and line_no descending), writes the result as the next version in
+    a new folder and commits it with the folder's name.  A late version never replaces a
+    newer one, so the merge order does not change the result, and merging a drop twice
+    changes nothing.  Nothing is overwritten; uncommitted attempts stay invisible.
     """
     spark = rows.sparkSession
     order = [F.col(SNAPSHOT_ORDER_TS).desc_nulls_last(), F.col("drop_id").desc(), F.col("line_no").desc()]
@@ -171,34 +173,29 @@ def merge_drops_into_snapshot(
     pending = _pending(spark, rows, drops, log_dir)
     landing = _land_pending(rows, pending, new_work_dir(spark, "landing-drops")) if pending else None
     landed = _landed(spark, landing)
-    version = _current_version(spark, log_dir)
+    version, folder = _current_snapshot(spark, log_dir)
     for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
-        version += 1
         incoming = mappings.apply_type_mapping(
             _unit_rows(landed, unit, rows.columns).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date")),
             mapping,
         ).select(*typed_cols)
-        current = _snapshot_version(spark, snapshot_dir, version - 1)
-        merged = incoming if current is None else current.select(*typed_cols).unionByName(incoming)
-        dedup.latest_per_key(merged, [KEY], order).write.mode("overwrite").parquet(f"{snapshot_dir}/v={version:09d}")
-        _commit(spark, log_dir, unit, version)
-    current = _snapshot_version(spark, snapshot_dir, _current_version(spark, log_dir))
-    if current is None:
+        merged = incoming
+        if folder is not None:
+            merged = spark.read.parquet(f"{snapshot_dir}/{folder}").select(*typed_cols).unionByName(incoming)
+        version, folder = version + 1, f"v={version + 1:09d}-{_new_attempt()}"
+        dedup.latest_per_key(merged, [KEY], order).write.parquet(f"{snapshot_dir}/{folder}")
+        _commit(spark, log_dir, unit, version, folder)
+    if folder is None:
         return spark.createDataFrame([], rows_schema(spark, USER_COLUMNS))
-    return current.select(*USER_COLUMNS)
-
+    return spark.read.parquet(f"{snapshot_dir}/{folder}").select(*USER_COLUMNS)
 
-def _current_version(spark: SparkSession, log_dir: str) -> int:
-    top = committed_drops(spark, log_dir).agg(F.max("unit")).first()[0]
-    return -1 if top is None else int(top)
 
-
-def _snapshot_version(spark: SparkSession, snapshot_dir: str, version: int) -> DataFrame | None:
-    if version < 0:
-        return None
-    return spark.read.parquet(f"{snapshot_dir}/v={version:09d}")
+def _current_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str | None]:
+    """(version, folder) of the latest committed snapshot; (-1, None) before the first."""
+    top = committed_drops(spark, log_dir).orderBy(F.col("unit").desc()).select("unit", "attempt").first()
+    return (-1, None) if top is None else (int(top["unit"]), top["attempt"])
 
 
 def snapshot_upsert_by_drop(

@@ -4,7 +4,7 @@
 * :func:`write_parquet` writes a DataFrame as Parquet with a chosen codec; by default it
   refuses to overwrite an existing folder.
 * :func:`read_parquet` and :func:`read_json` scan columnar and JSON files.
-* :func:`publish_table` registers Parquet files as a named catalog table.
+* :func:`publish_table` writes Parquet files and registers them as a named catalog table.
 * :func:`read_table` loads ``<folder>/<name>.parquet``, the layout of a lake folder.
 """
 
@@ -68,28 +68,36 @@ def read_json(spark: SparkSession, path: str, schema=None, multi_line: bool = Tr
     return reader.json(path)
 
 
+class TableExistsError(ValueError):
+    """A table of that name is already registered and replacing it was not asked for."""
+
+
 def publish_table(
     df: DataFrame,
     name: str,
     path: str,
-    mode: str = "errorifexists",
+    replace: bool = False,
     compression: str = "snappy",
 ) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and register it in the catalog as ``name``.
 
     ``name`` may be qualified (``layer.table``); the database is created when missing.
-    With the default mode an existing table makes the call fail; pass ``mode="overwrite"``
-    to replace it.  Returns the table read back by name.
+    ``path`` must not exist yet.  An existing table of that name makes the call fail
+    unless ``replace`` is set; replacing re-points the catalog entry at the new files and
+    never deletes data (the old table must be an external one, over its own files).
+    Returns the table read back by name.
     """
     spark = df.sparkSession
     if "." in name:
         database = name.split(".", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    (
-        df.write.format("parquet")
-        .mode(mode)
-        .option("compression", compression)
-        .option("path", path)
-        .saveAsTable(name)
-    )
+    exists = spark.catalog.tableExists(name)
+    if exists and not replace:
+        raise TableExistsError(f"table {name} already exists; pass replace=True to re-point it")
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise TableExistsError(f"table {name} owns its files; refusing to replace it")
+    write_parquet(df, path, mode="errorifexists", compression=compression)
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)

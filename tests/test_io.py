@@ -78,9 +78,12 @@ def test_publish_table(spark):
     back = lake_io.publish_table(rows, name, folder(spark, "tbl"))
     assert back.count() == rows.count()
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == rows.count()
-    with pytest.raises(AnalysisException):
+    with pytest.raises(lake_io.TableExistsError):
         lake_io.publish_table(rows, name, folder(spark, "tbl2"))
-    assert lake_io.publish_table(rows.limit(3), name, folder(spark, "tbl3"), mode="overwrite").count() == 3
+    first_files = back.inputFiles()
+    assert lake_io.publish_table(rows.limit(3), name, folder(spark, "tbl3"), replace=True).count() == 3
+    # replacing re-points the name; the earlier files are untouched
+    assert all(os.path.exists(local(f)) for f in first_files)
 
 
 def test_read_json_multiline(spark):
