@@ -28,7 +28,7 @@ from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.plans.user_versions import load_drops, user_records
 from lakeprep.session import new_work_dir
 
-COMMIT_SCHEMA = "drop_id bigint, unit bigint, attempt string, committed_at timestamp"
+COMMIT_SCHEMA = "drop_id bigint, unit bigint, attempt string, kind string, committed_at timestamp"
 
 
 def drops_in_landing_order(rows: DataFrame, drops: DataFrame) -> list[int]:
@@ -52,9 +52,9 @@ def committed_drops(spark: SparkSession, log_dir: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def _commit(spark: SparkSession, log_dir: str, drop_ids: list[int], unit: int, attempt: str) -> None:
+def _commit(spark: SparkSession, log_dir: str, drop_ids: list, unit: int, attempt: str, kind: str = "rows") -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(d, unit, attempt, now) for d in drop_ids], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(d, unit, attempt, kind, now) for d in drop_ids], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(log_dir)
 
 
@@ -64,7 +64,7 @@ def _new_attempt() -> str:
 
 
 def _pending(spark: SparkSession, rows: DataFrame, drops: DataFrame, log_dir: str) -> list[int]:
-    done = {r["drop_id"] for r in committed_drops(spark, log_dir).select("drop_id").collect()}
+    done = {r["drop_id"] for r in committed_drops(spark, log_dir).select("drop_id").collect() if r["drop_id"] is not None}
     return [d for d in drops_in_landing_order(rows, drops) if d not in done]
 
 
@@ -157,23 +157,26 @@ def merge_drops_into_snapshot(
     log_dir: str,
     drops_per_unit: int = 1,
     max_units: int | None = None,
+    compact_every: int = 32,
 ) -> DataFrame:
     """Merge pending drops, in landing order, into the stored typed snapshot.
 
-    Each unit reads the current snapshot version, adds the unit's typed rows, keeps the
-    first row per id in the version order (raw update time read as a timestamp, NULL
-    last, then drop_id and line_no descending), writes the result as the next version in
-    a new folder and commits it with the folder's name.  A late version never replaces a
-    newer one, so the merge order does not change the result, and merging a drop twice
-    changes nothing.  Nothing is overwritten; uncommitted attempts stay invisible.
+    The snapshot is stored as a base plus deltas (merge on read).  Each unit writes its
+    typed rows as a delta to a new folder and commits it with the unit's drops, so a unit
+    costs in proportion to its drops, not to the snapshot.  Rows are ranked per id in the
+    version order (raw update time read as a timestamp, NULL last, then drop_id and
+    line_no descending) when compacting and when reading.  Every ``compact_every`` deltas the base and deltas are
+    merged into a new base.  The current snapshot is the first row per id over the base
+    and later deltas: a late version never replaces a newer one, the merge order does
+    not change the result, and merging a drop twice changes nothing.  Nothing is
+    overwritten; uncommitted attempts stay invisible.
     """
     spark = rows.sparkSession
-    order = [F.col(SNAPSHOT_ORDER_TS).desc_nulls_last(), F.col("drop_id").desc(), F.col("line_no").desc()]
     typed_cols = USER_COLUMNS + [SNAPSHOT_ORDER_TS]
     pending = _pending(spark, rows, drops, log_dir)
     landing = _land_pending(rows, pending, new_work_dir(spark, "landing-drops")) if pending else None
     landed = _landed(spark, landing)
-    version, folder = _current_snapshot(spark, log_dir)
+    version, base, deltas = _snapshot_state(spark, log_dir)
     for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
@@ -181,21 +184,40 @@ def merge_drops_into_snapshot(
             _unit_rows(landed, unit, rows.columns).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date")),
             mapping,
         ).select(*typed_cols)
-        merged = incoming
-        if folder is not None:
-            merged = spark.read.parquet(f"{snapshot_dir}/{folder}").select(*typed_cols).unionByName(incoming)
-        version, folder = version + 1, f"v={version + 1:09d}-{_new_attempt()}"
-        dedup.latest_per_key(merged, [KEY], order).write.parquet(f"{snapshot_dir}/{folder}")
-        _commit(spark, log_dir, unit, version, folder)
-    if folder is None:
+        version += 1
+        folder = f"delta={version:09d}-{_new_attempt()}"
+        incoming.write.parquet(f"{snapshot_dir}/{folder}")
+        _commit(spark, log_dir, unit, version, folder, "delta")
+        deltas.append(folder)
+        if len(deltas) >= compact_every:
+            folder = f"base={version:09d}-{_new_attempt()}"
+            _first_per_id(_stored(spark, snapshot_dir, base, deltas, typed_cols)).write.parquet(f"{snapshot_dir}/{folder}")
+            _commit(spark, log_dir, [None], version, folder, "base")
+            base, deltas = folder, []
+    if base is None and not deltas:
         return spark.createDataFrame([], rows_schema(spark, USER_COLUMNS))
-    return spark.read.parquet(f"{snapshot_dir}/{folder}").select(*USER_COLUMNS)
+    return _first_per_id(_stored(spark, snapshot_dir, base, deltas, typed_cols)).select(*USER_COLUMNS)
+
+
+def _first_per_id(df: DataFrame) -> DataFrame:
+    order = [F.col(SNAPSHOT_ORDER_TS).desc_nulls_last(), F.col("drop_id").desc(), F.col("line_no").desc()]
+    return dedup.latest_per_key(df, [KEY], order)
+
+
+def _stored(spark: SparkSession, snapshot_dir: str, base: str | None, deltas: list[str], columns: list[str]) -> DataFrame:
+    folders = ([base] if base else []) + deltas
+    return spark.read.parquet(*[f"{snapshot_dir}/{f}" for f in folders]).select(*columns)
 
 
-def _current_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str | None]:
-    """(version, folder) of the latest committed snapshot; (-1, None) before the first."""
-    top = committed_drops(spark, log_dir).orderBy(F.col("unit").desc()).select("unit", "attempt").first()
-    return (-1, None) if top is None else (int(top["unit"]), top["attempt"])
+def _snapshot_state(spark: SparkSession, log_dir: str) -> tuple[int, str | None, list[str]]:
+    """(latest version, current base folder, delta folders after it) from the commit log."""
+    log = committed_drops(spark, log_dir).select("unit", "attempt", "kind").distinct().collect()
+    if not log:
+        return -1, None, []
+    bases = sorted((r["unit"], r["attempt"]) for r in log if r["kind"] == "base")
+    base_version, base = bases[-1] if bases else (-1, None)
+    deltas = sorted((r["unit"], r["attempt"]) for r in log if r["kind"] == "delta" and r["unit"] > base_version)
+    return max(r["unit"] for r in log), base, [d for _, d in deltas]
 
 
 def snapshot_upsert_by_drop(
