@@ -3,11 +3,13 @@
 import csv
 import io
 import os
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
 from lakeprep.plans import bronze
+from lakeprep.session import shared_root
 
 EXPECTED = ["id", "name", "email", "phone", "address", "age", "create_date", "update_date"]
 
@@ -95,3 +97,19 @@ def test_csv_file_audit(spark, lake):
         assert r["has_bom"] == content.startswith("\ufeff")
         first_line = content.lstrip("\ufeff").split("\n", 1)[0]
         assert r["crlf"] == ("\n" in content and first_line.endswith("\r"))
+
+
+def test_schema_merge_keeps_earlier_files_readable(spark):
+    lake = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    destination = f"{shared_root(spark)}/tests/merged-{uuid.uuid4().hex}"
+    # Earlier bronze files, written before any file carried an extra column (made up).
+    earlier = spark.createDataFrame(
+        [(1, 1, "7", "Old", None, None, None, None, None, None)],
+        "file_id bigint, record_no bigint, " + ", ".join(f"{c} string" for c in EXPECTED),
+    )
+    earlier.write.parquet(destination)
+    out = bronze.raw_to_bronze_schema_merge(spark, lake, destination=destination)
+    assert "country" in out.columns
+    old = out.filter("file_id = 1 and record_no = 1").collect()
+    assert [(r["id"], r["name"], r["country"]) for r in old] == [("7", "Old", None)]
+    assert out.count() == len(brute_bronze(lake)) + 1
