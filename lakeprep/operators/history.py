@@ -149,26 +149,77 @@ def changed_columns(versions: DataFrame, key: str, order: Sequence[str], compare
     )
 
 
+def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: per ``key``, the greatest ``value`` among rows with a strictly smaller
+    ``order`` (NULL when there is none).  ``df`` holds one row per (key, order) with a
+    non-NULL numeric ``order``.
+
+    Like :func:`sequence_versions`, the rows are range-sorted by (key, order) once and
+    checkpointed; the running maximum is a window per (partition, key), and the maximum a
+    key carries in from earlier partitions comes from a summary with one row per
+    partition, so no task holds more than a partition however many rows one key has.
+    """
+    spark = df.sparkSession
+    sorted_rows = df.orderBy(F.col(key).asc(), F.col(order).asc()).checkpoint(eager=True)
+    tagged = sorted_rows.withColumn(_PID, F.spark_partition_id()).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
+    )
+    ends = tagged.groupBy(_PID).agg(
+        F.min_by(F.col(key), F.col(_LOCAL)).alias("fk"), F.max_by(F.col(key), F.col(_LOCAL)).alias("lk")
+    )
+    tails = (
+        tagged.join(F.broadcast(ends), _PID)
+        .groupBy(_PID, "fk", "lk")
+        .agg(F.max(F.when(F.col(key) == F.col("lk"), F.col(value))).alias("last_run_max"))
+    )
+    parts = sorted(tails.collect(), key=lambda r: r[_PID])
+    carried: dict[int, object] = {}
+    boundary_rows = []
+    for i, p in enumerate(parts):
+        prev = parts[i - 1] if i > 0 else None
+        continues = prev is not None and prev["lk"] == p["fk"]
+        incoming = None
+        if continues:
+            candidates = [prev["last_run_max"], carried[i - 1] if prev["fk"] == p["fk"] else None]
+            present = [c for c in candidates if c is not None]
+            incoming = max(present) if present else None
+        carried[i] = incoming
+        boundary_rows.append((p[_PID], p["fk"], continues, incoming))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType(
+        [
+            T.StructField(_PID, T.IntegerType()),
+            T.StructField("__first_key", types[key]),
+            T.StructField("__continues", T.BooleanType()),
+            T.StructField("__carried", types[value]),
+        ]
+    )
+    # One row per non-empty partition: bounded by the partition count.
+    boundaries = spark.createDataFrame(boundary_rows, schema)
+    earlier = Window.partitionBy(_PID, key).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    carried_in = F.when(F.col("__continues") & (F.col(key) == F.col("__first_key")), F.col("__carried"))
+    return tagged.join(F.broadcast(boundaries), _PID).select(
+        *[F.col(c) for c in df.columns], F.greatest(F.max(value).over(earlier), carried_in).alias(out)
+    )
+
+
 def late_arrivals(rows: DataFrame, key: str, ts: str, arrival: str) -> DataFrame:
     """Rows whose ``ts`` is older than the newest ``ts`` of the same key among rows that
     arrived strictly earlier, with that newest time as ``newer_ts``.
 
     The rows are first reduced to one per (key, arrival) with the newest time, which
-    map-side aggregation does before any shuffle; the running maximum over earlier
-    arrivals is then a window over those per-arrival rows only, and the result is joined
-    back on (key, arrival), a pair that splits a hot key by arrival.
+    map-side aggregation does before any shuffle; the newest time over earlier arrivals
+    comes from :func:`running_max_before`, which never puts one key's arrivals in a single
+    task, and the result is joined back on (key, arrival), a pair that splits a hot key
+    by arrival.
     """
-    per_arrival = rows.groupBy(key, arrival).agg(F.max(ts).alias("__max_ts"))
-    earlier = (
-        Window.partitionBy(key)
-        .orderBy(F.unix_micros(utc_instant(rows, arrival)))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    per_arrival = rows.groupBy(key, arrival).agg(F.max(ts).alias("__max_ts")).withColumn(
+        "__arrival_us", F.unix_micros(utc_instant(rows, arrival))
     )
-    prior = per_arrival.select(key, arrival, F.max("__max_ts").over(earlier).alias("newer_ts"))
-    return (
-        rows.join(prior, [key, arrival])
-        .filter(F.col(ts) < F.col("newer_ts"))
+    prior = running_max_before(per_arrival, key, "__arrival_us", "__max_ts", "newer_ts").select(
+        key, arrival, "newer_ts"
     )
+    return rows.join(prior, [key, arrival]).filter(F.col(ts) < F.col("newer_ts"))
 
 
 def rows_landed_by(rows: DataFrame, drops: DataFrame, moment: str, landed: str = "landed_at") -> DataFrame:

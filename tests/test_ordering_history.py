@@ -78,3 +78,14 @@ def test_sequence_versions_when_one_key_fills_whole_partitions(spark):
     assert [r["line_no"] for r in hot] == [e[3] for e in expected]
     assert [r["prev_name"] for r in hot] == [None] + [e[4] for e in expected[:-1]]
     assert [r["next_ts"] for r in hot] == [e[1] for e in expected[1:]] + [None]
+
+
+def test_running_max_before_when_one_key_spans_partitions(spark):
+    rng = random.Random(11)
+    rows = [("hot", i, rng.randrange(1000)) for i in range(3000)] + [(f"k{i % 40}", i, rng.randrange(1000)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id string, t long, v long")
+    out = {(r["id"], r["t"]): r["prior"] for r in history.running_max_before(df, "id", "t", "v", "prior").collect()}
+    best: dict = {}
+    for key, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert out[(key, t)] == best.get(key)
+        best[key] = v if best.get(key) is None else max(best[key], v)
