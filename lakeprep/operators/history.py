@@ -54,20 +54,17 @@ def sequence_versions(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
     edge = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in carry])
-    ends = tagged.groupBy(_PID).agg(
+    # A partition is sorted by key, so its first key is the smallest and its last key the
+    # largest; ordering rows by (key, -local) finds where those keys' runs end and start.
+    by_key_then_last = F.struct(F.col(key), -F.col(_LOCAL))
+    summary = tagged.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by(edge, F.col(_LOCAL)).alias("first"),
         F.max_by(edge, F.col(_LOCAL)).alias("last"),
+        (F.min_by(F.col(_LOCAL), by_key_then_last) + 1).alias("first_run"),
+        (F.count(F.lit(1)) - F.max_by(F.col(_LOCAL), by_key_then_last)).alias("last_run"),
     )
-    runs = (
-        tagged.join(F.broadcast(ends.select(_PID, F.col("first.k").alias("fk"), F.col("last.k").alias("lk"))), _PID)
-        .groupBy(_PID)
-        .agg(
-            F.count(F.when(F.col(key) == F.col("fk"), 1)).alias("first_run"),
-            F.count(F.when(F.col(key) == F.col("lk"), 1)).alias("last_run"),
-        )
-    )
-    parts = sorted(ends.join(runs, _PID).collect(), key=lambda r: r[_PID])
+    parts = sorted(summary.collect(), key=lambda r: r[_PID])
     boundary_rows = []
     carried_base = {}
     for i, p in enumerate(parts):
@@ -164,13 +161,12 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
     tagged = sorted_rows.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
-    ends = tagged.groupBy(_PID).agg(
-        F.min_by(F.col(key), F.col(_LOCAL)).alias("fk"), F.max_by(F.col(key), F.col(_LOCAL)).alias("lk")
-    )
-    tails = (
-        tagged.join(F.broadcast(ends), _PID)
-        .groupBy(_PID, "fk", "lk")
-        .agg(F.max(F.when(F.col(key) == F.col("lk"), F.col(value))).alias("last_run_max"))
+    # Sorted by key: the last key is the largest, and the greatest (key, value) pair holds
+    # the largest value of the last key's run (NULL values sort first and never win).
+    tails = tagged.groupBy(_PID).agg(
+        F.min_by(F.col(key), F.col(_LOCAL)).alias("fk"),
+        F.max_by(F.col(key), F.col(_LOCAL)).alias("lk"),
+        F.max_by(F.col(value), F.struct(F.col(key), F.col(value))).alias("last_run_max"),
     )
     parts = sorted(tails.collect(), key=lambda r: r[_PID])
     carried: dict[int, object] = {}
