@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.shipping import ship_with_functions
@@ -35,10 +35,11 @@ MIN_PERCENT = 80
 
 COUNTERS = 1 << 22
 COUNTER_CHUNK = 1 << 12
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 IN_WORD = np.ones(256, bool)
 IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 BASE = 0x100000001B3
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -75,6 +76,10 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
+def hash_of(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
 def prefix_length(size: int, percent: int) -> int:
     """So many shingles of a set, if missing in another, put the two below ``percent``."""
     return size - -(-percent * size // 100) + 1
@@ -102,7 +107,7 @@ def shingle_ranks(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 found = (shingles(content.as_py(), size) % np.uint64(COUNTERS)).astype(np.int64)
                 held.append(found)
                 waiting += len(found)
-                if waiting > COUNTERS:
+                if waiting > COUNTERS // 4:
                     add()
                     held, waiting = [], 0
         if held:
@@ -138,59 +143,97 @@ def signer(ranks: np.ndarray, size: int, percent: int) -> Callable:
             rank = ranks[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
             ordered = np.sort(rank << np.uint64(58) | found >> np.uint64(6))
             prefix = ordered[: prefix_length(len(found), percent)] if len(found) else ordered
-            group = hashlib.blake2b(prefix.tobytes() + len(found).to_bytes(8, "little"), digest_size=8).digest()
-            whole = hashlib.blake2b(found.tobytes(), digest_size=8).digest()
-            rows.append((len(found), *(int.from_bytes(h, "little", signed=True) for h in (whole, group)), prefix.view(np.int64)))
+            group = hash_of(prefix.tobytes() + len(found).to_bytes(8, "little"))
+            rows.append((len(found), hash_of(found.tobytes()), group, prefix.view(np.int64)))
         columns = list(zip(*rows, strict=True)) or [[], [], [], []]
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
 
     return sign
 
 
+def has_class(size: int) -> Callable:
+    """Column function: whether a text is of a class."""
+
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array, classes: pa.Array) -> pa.Array:
+        return pa.array([hash_of(shingles(t.as_py(), size).tobytes()) == c.as_py() for t, c in zip(texts, classes, strict=True)], pa.bool_())
+
+    return check
+
+
+def least_common(n: Column, other: Column, percent: int) -> Column:
+    """Fewest common shingles of similar sets with ``n`` and ``other`` shingles."""
+    return F.ceil((percent * (n + other)).cast("decimal(20,0)") / (100 + percent))
+
+
 def class_lists(signed: DataFrame) -> DataFrame:
-    """Classes by shared prefix shingle, for shingles of several classes: (shingle, class, n)."""
+    """Classes by shared prefix shingle, for shingles of several classes, each with its size and the
+    place of the shingle in its prefix: (shingle, place, class, n)."""
     classes = written(signed.where("n > 0").groupBy("class", "group").agg(F.first("n").alias("n")), "classes")
     groups = signed.where("n > 0").groupBy("group").agg(F.first("prefix").alias("prefix"))
-    listed = written(groups.select("group", F.explode("prefix").alias("shingle")), "group-lists")
+    listed = written(groups.select("group", F.posexplode("prefix").alias("place", "shingle")), "group-lists")
     shared = listed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     several = listed.join(sized(written(shared.select("shingle"), "shared-shingles"), 16), "shingle", "left_semi")
     # Classes of one group share all its shingles; the group itself lists them.
     alone = classes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    within = alone.select("group", F.col("group").alias("shingle"))
-    return written(several.unionByName(within).join(classes, "group").select("shingle", "class", "n"), "class-lists")
-
-
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes whose sets are similar.  ``texts``: a text for each class."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, leader = None, np.empty(0, np.uint64)
-        for batch in batches:
-            linked = []
-            columns = (batch.column(c) for c in ("a", "b", "text_a", "text_b"))
-            for a, b, text_a, text_b in zip(*columns, strict=True):
-                if b != last:
-                    last, leader = b, shingles(text_b.as_py(), size)
-                if similar(shingles(text_a.as_py(), size), leader, percent):
-                    linked.append((a.as_py(), b.as_py()))
-            yield pa.RecordBatch.from_pydict({"a": [x[0] for x in linked], "b": [x[1] for x in linked]}, schema=EDGES)
-
-    left = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return written(joined.mapInArrow(check, "a long, b long"), "links")
-
-
-EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-
-def class_components(lists: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    within = alone.select("group", F.lit(0).alias("place"), F.col("group").alias("shingle"))
+    return written(several.unionByName(within).join(classes, "group").select("shingle", "place", "class", "n"), "class-lists")
+
+
+class Verifier:
+    """Compares pairs of classes: first their prefixes, then the shingles of a text of each."""
+
+    def __init__(self, docs: DataFrame, signed: DataFrame, lists: DataFrame, size: int, percent: int):
+        self.docs, self.size, self.percent = docs, size, percent
+        listed = sized(written(lists.select("class").distinct(), "listed-classes"), 16)
+        classes = signed.join(listed, "class", "left_semi").groupBy("class")
+        self.classes = written(classes.agg(F.min("doc_id").alias("holder"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "class-prefixes")
+
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """Pairs that share enough of their prefixes.  Behind the prefix that ends first at most the
+        rest of its set can be common, so what is missing must lie in both prefixes."""
+
+        def of(name: str) -> DataFrame:
+            return self.classes.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("prefix").alias(f"prefix_{name}"))
+
+        rest = F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
+        enough = F.size(F.array_intersect("prefix_a", "prefix_b")) >= least_common(F.col("n_a"), F.col("n_b"), self.percent) - rest
+        return written(pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b"), "plausible-pairs")
+
+    def texts(self, classes: DataFrame) -> DataFrame:
+        """A text for each class, found by the document that holds it."""
+        holders = written(self.classes.select("class", "holder").join(classes, "class", "left_semi"), "class-holders")
+        held = self.docs.join(sized(holders, 32), F.col("doc_id").eqNullSafe(F.col("holder")))
+        own = held.where(has_class(self.size)(F.col("text"), F.col("class")))  # an id may stand on several rows
+        return written(own.groupBy("class").agg(F.first("text").alias("text")), "class-texts")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) whose sets are similar."""
+        size, percent = self.size, self.percent
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last, other = None, np.empty(0, np.uint64)
+            for batch in batches:
+                linked = []
+                columns = (batch.column(c) for c in ("a", "b", "text_a", "text_b"))
+                for a, b, text_a, text_b in zip(*columns, strict=True):
+                    if b != last:
+                        last, other = b, shingles(text_b.as_py(), size)
+                    if similar(shingles(text_a.as_py(), size), other, percent):
+                        linked.append((a.as_py(), b.as_py()))
+                yield pa.RecordBatch.from_pydict({"a": [x[0] for x in linked], "b": [x[1] for x in linked]}, schema=EDGES)
+
+        near = self.plausible(pairs)
+        texts = self.texts(near.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+        left = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
+        right = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
+        joined = near.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+        return written(joined.mapInArrow(check, "a long, b long"), "links")
+
+
+def class_components(lists: DataFrame, verifier: Verifier) -> DataFrame:
     """``node`` and ``component`` for all classes that have a link."""
 
-    def fitting(pairs: DataFrame) -> DataFrame:
-        sizes = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("class") != F.col("other"))
-        return pairs.where(sizes & (F.col("component") != F.col("other_component")))
-
     def with_components(links: DataFrame | None) -> DataFrame:
         if links is None:
             return lists.withColumn("component", F.col("class"))
@@ -198,22 +241,30 @@ def class_components(lists: DataFrame, texts: DataFrame, size: int, percent: int
         named = lists.join(known, F.col("class") == F.col("node"), "left").drop("node")
         named = named.withColumn("component", F.coalesce("component", "class"))
         # A list whose classes are all connected has nothing more to find.
-        mixed_lists = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        return written(named.join(mixed_lists.select("shingle"), "shingle", "left_semi"), "open-lists")
-
+        still_open = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        return written(named.join(still_open.select("shingle"), "shingle", "left_semi"), "open-lists")
+
+    def candidates(current: DataFrame, others: DataFrame) -> DataFrame:
+        """Pairs that are not connected and may be similar if the shingle of the list is the first that
+        they share: then only what follows it in both can be common."""
+        common = least_common(F.col("n"), F.col("other_n"), verifier.percent)
+        rest = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+        fits = (F.col("class") != F.col("other_class")) & (F.col("component") != F.col("other_component")) & (rest >= common)
+        pair = F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")
+        return current.join(others, "shingle").where(fits).select(*pair).distinct()
+
+    fields = ("class", "n", "place", "component")
     links = None
     for turn in range(LEADER_ROUNDS):
         current = with_components(links)
-        order = F.struct(F.xxhash64("class", F.lit(turn)), "class", "n", "component")
-        leaders = current.groupBy("shingle").agg(F.max(order).alias("leader"))
-        leaders = leaders.select("shingle", *(F.col(f"leader.{c}").alias(o) for c, o in (("class", "other"), ("n", "other_n"), ("component", "other_component"))))
-        pairs = fitting(current.join(leaders, "shingle")).select(F.col("class").alias("a"), F.col("other").alias("b")).distinct()
-        found = verified(pairs, texts, size, percent)
+        # The fewer rare shingles stand before a common one, the nearer a text is to what was copied.
+        first = F.col("place") if turn == 0 else F.lit(0)
+        leaders = current.groupBy("shingle").agg(F.min(F.struct(first.alias("first"), F.xxhash64("class", F.lit(turn)).alias("then"), *fields)).alias("leader"))
+        found = verifier.links(candidates(current, leaders.select("shingle", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in fields))))
         links = found if links is None else links.unionByName(found)
     current = with_components(links)
-    other = current.select("shingle", *(F.col(c).alias(o) for c, o in (("class", "other"), ("n", "other_n"), ("component", "other_component"))))
-    pairs = fitting(current.join(other, "shingle")).where("class < other").select(F.col("class").alias("a"), F.col("other").alias("b")).distinct()
-    return connected_components(links.unionByName(verified(pairs, texts, size, percent)))
+    others = current.select("shingle", *(F.col(c).alias(f"other_{c}") for c in fields))
+    return connected_components(links.unionByName(verifier.links(candidates(current, others))))
 
 
 def near_duplicates(
@@ -236,12 +287,7 @@ def near_duplicates(
     sign = signer(shingle_ranks(plain, "text", shingle_words), shingle_words, min_percent)
     signed = written(plain.select("doc_id", sign(F.col("text")).alias("s")).select("doc_id", "s.*"), "signed-texts")
     lists = class_lists(signed)
-    # One text for each listed class, found by its document.
-    wanted = signed.join(sized(written(lists.select("class").distinct(), "listed-classes"), 16), "class", "left_semi")
-    holders = sized(written(wanted.groupBy("class").agg(F.min("doc_id").alias("holder")), "class-holders"), 32)
-    held = plain.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).where(F.col("class") == sign(F.col("text"))["class"])
-    texts = held.groupBy("class").agg(F.first("text").alias("text"))  # an id may stand on several rows
-    components = class_components(lists, written(texts, "class-texts"), shingle_words, min_percent)
+    components = class_components(lists, Verifier(plain, signed, lists, shingle_words, min_percent))
     named = signed.select("doc_id", "n", "class").join(components, F.col("class") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     smallest = named.where("n > 0").groupBy(F.col("component").alias("key")).agg(F.min("doc_id").alias("smallest"))
