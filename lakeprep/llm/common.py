@@ -1,12 +1,27 @@
 """Helpers shared by the text operators."""
 
+import sys
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.functions.shipping import ship_with_functions
 from lakeprep.session import new_work_dir
 
+ship_with_functions(sys.modules[__name__])
+
+SLICE_ROWS = 256
+
+
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Short runs of rows, so that a task holds Python objects for few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -29,7 +44,7 @@ def temporary_name(base: str) -> str:
     return f"_{base}_{uuid.uuid4().hex[:12]}"
 
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 
 
 def sized(df: DataFrame, row_bytes: int) -> DataFrame:

@@ -19,9 +19,8 @@ SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without edge white space; two seeds make 128 bits."""
-    plain = F.regexp_replace(line, r"^\s++|\s++\z", "")
-    return F.concat_ws(":", F.hex(F.xxhash64(plain)), F.hex(F.xxhash64(F.lit("line"), plain)))
+    """64-bit hash of a line without edge blanks."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
 def long_enough(line: Column, min_words: int) -> Column:
@@ -34,7 +33,8 @@ def lines_of(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int)
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.explode(F.split(text, "\n")).alias("line"),
     )
-    return lines.where(long_enough(F.col("line"), min_words)).select("doc_id", "site", line_key(F.col("line")).alias("line"))
+    hashed = lines.where(long_enough(F.col("line"), min_words)).select("doc_id", "site", line_key(F.col("line")).alias("line"))
+    return written(hashed, "line-hashes")
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -68,7 +68,7 @@ def remove_spread_lines(
     """``docs`` without the lines of at least ``min_words`` words that stand on at least
     ``min_sites`` distinct sites, but for the copies in the document with the smallest id.
 
-    Every row stays, if need be with an empty text.  Lines are compared without edge white space.
+    Every row stays, if need be with an empty text.  Lines are compared without edge blanks.
     A NULL site counts as one site of its own; NULL texts stay NULL.  Rows with one id share its
     copies; rows without an id keep none.  All columns stay; ``removed`` names one more for the
     number of lines taken out.  An empty table gives an empty table.

@@ -11,6 +11,7 @@ import heapq
 import re
 import sys
 from collections.abc import Callable, Iterator
+from operator import add
 
 import pyarrow as pa
 import sentencepiece
@@ -18,17 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.shipping import ship_with_functions
+from lakeprep.llm.common import slices, temporary_name
 
 ship_with_functions(sys.modules[__name__])
 
 SPACE = "▁"
-CACHED_UNITS = 1_000_000  # distinct units remembered by a task; beyond that the memory starts anew
+NO_PIECE = float("inf")
+LISTED_SYMBOLS = 32
+CACHED_UNITS = 600_000  # distinct units remembered by a task; beyond that the memory starts anew
 CACHED_UNIT_CHARS = 64  # longer units are encoded again when they recur
 
 
 def merge_pairs(unit: str, cost: dict[str, float]) -> list[str]:
     """Pieces of one unit: merge the adjacent pair of lowest cost, the leftmost among equals,
-    until no adjacent pair forms a piece."""
+    until no adjacent pair forms a piece.
+
+    For the few pairs of a usual word a plain list is the fastest agenda; long units take a heap.
+    """
+    return merge_from_list(unit, cost) if len(unit) <= LISTED_SYMBOLS else merge_from_heap(unit, cost)
+
+
+def merge_from_list(unit: str, cost: dict[str, float]) -> list[str]:
+    symbols = list(unit)
+    agenda = [cost.get(pair, NO_PIECE) for pair in map(add, symbols, symbols[1:])]
+    while agenda:
+        best = min(agenda)
+        if best == NO_PIECE:
+            break
+        at = agenda.index(best)
+        merged = symbols[at] + symbols[at + 1]
+        symbols[at] = merged
+        del symbols[at + 1], agenda[at]
+        if at:
+            agenda[at - 1] = cost.get(symbols[at - 1] + merged, NO_PIECE)
+        if at < len(agenda):
+            agenda[at] = cost.get(merged + symbols[at + 1], NO_PIECE)
+    return symbols
+
+
+def merge_from_heap(unit: str, cost: dict[str, float]) -> list[str]:
     symbols: list[str | None] = list(unit)
     size = len(symbols)
     following = list(range(1, size + 1))
@@ -106,18 +135,18 @@ class PieceCodec:
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, with the begin and end ids; NULL counts as empty."""
-        cut = [self.find_units(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.units) > CACHED_UNITS:
             self.units.clear()
-        known, fresh = self.units, {}
-        for units in cut:
+        known, fresh, out = self.units, {}, []
+        for text in texts:
+            # One text at a time: its units take far more memory than the text.
+            units = self.find_units(SPACE + text.replace(" ", SPACE)) if text else []
             for unit in units:
-                if unit not in known and unit not in fresh:
-                    fresh[unit] = self.encode_unit(unit)
+                if unit not in known:
+                    known[unit] = fresh[unit] = self.encode_unit(unit)
+            out.append(b"".join([self.begin, *map(known.__getitem__, units), self.end]))
         if self.verify and fresh:
             self.check_units(fresh)
-        known.update(fresh)
-        out = [b"".join([self.begin, *map(known.__getitem__, units), self.end]) for units in cut]
         for unit in fresh:
             if len(unit) > CACHED_UNIT_CHARS:
                 del known[unit]
@@ -145,7 +174,7 @@ def encoder(model_path: str) -> Callable:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array(codec.encode_batch(texts.to_pylist()), pa.binary())
 
     return encode
@@ -158,7 +187,7 @@ def decoder(model_path: str) -> Callable:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
-        for ids in batches:
+        for ids in slices(batches):
             yield pa.array([None if x is None else codec.decode(x) for x in ids.to_pylist()], pa.string())
 
     return decode
@@ -173,5 +202,17 @@ def encode_and_decode(
     rows are encoded alike; other columns stay, and columns named ``ids`` or ``decoded`` are
     replaced.  An empty table gives an empty table.
     """
-    encoded = docs.withColumn(ids, encoder(model_path)(F.col(text)))
-    return encoded.withColumn(decoded, decoder(model_path)(F.col(ids)))
+    model = read_model(model_path)
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model)
+        for texts in slices(batches):
+            packed = codec.encode_batch(texts.to_pylist())
+            back = pa.array(map(codec.decode, packed), pa.string(), size=len(packed))
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], ["ids", "decoded"])
+
+    both = temporary_name("coded")
+    coded = docs.withColumn(both, code(F.col(text)))
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    return coded.select(*kept, F.col(both)["ids"].alias(ids), F.col(both)["decoded"].alias(decoded))

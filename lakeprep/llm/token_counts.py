@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.shipping import ship_with_functions
+from lakeprep.llm.common import slices
 
 ship_with_functions(sys.modules[__name__])
 
 GROUP_BYTES = 1 << 18
-CACHED_PIECES = 1_000_000  # distinct pieces remembered by a task; beyond that the memory starts anew
+CACHED_PIECES = 300_000  # distinct pieces remembered by a task; beyond that the memory starts anew
 CACHED_PIECE_BYTES = 64  # longer pieces are counted again when they recur
 
 
@@ -84,7 +85,7 @@ def token_counter(vocabulary_path: str) -> Callable:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PieceCounter(vocabulary)
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array(counter.count_batch(texts.to_pylist()), pa.int64())
 
     return count
