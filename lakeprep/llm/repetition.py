@@ -89,8 +89,7 @@ def measure(text: str | None) -> tuple:
     return (len(words), chars, symbols, repeated_lines, in_base, repeated_chars / chars if chars else 0.0, *shares.values())
 
 
-@F.arrow_udf(DDL)
-def repetition(texts: pa.Array) -> pa.Array:
+def repetition_measures(texts: pa.Array) -> pa.Array:
     rows = [measure(t.as_py()) for t in texts]
     columns = zip(*rows, strict=True) if rows else [[] for _ in SCHEMA]
     return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SCHEMA, strict=True)], fields=list(SCHEMA))
@@ -104,7 +103,7 @@ def score_repetition(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     NULL and empty texts have no words and fail.  Repeated rows and ids are scored row by row; other
     columns don't matter.  An empty table gives an empty table.
     """
-    scored = docs.select(F.col(doc_id).alias("doc_id"), repetition(F.col(text)).alias("m")).select("doc_id", "m.*")
+    scored = docs.select(F.col(doc_id).alias("doc_id"), F.arrow_udf(repetition_measures, DDL)(F.col(text)).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > BASE_PERCENT * F.col("n_words"))
     fits = F.col("dup_line_share") <= LINE_CHARS_LIMIT
     for size, limit in WINDOW_LIMITS.items():
