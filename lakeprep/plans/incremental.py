@@ -32,11 +32,13 @@ COMMIT_SCHEMA = "drop_id bigint, unit bigint, attempt string, kind string, commi
 
 
 def drops_in_landing_order(rows: DataFrame, drops: DataFrame) -> list[int]:
-    """Ids of all drops with rows or a manifest entry, in landing order."""
+    """Ids of all drops that have rows, in landing order; drops missing from the manifest come last.
+
+    A drop listed before its rows arrive waits, so that it is not taken for ingested."""
     seen = rows.select("drop_id").distinct()
     listed = drops.select("drop_id", "landed_at")
     ordered = (
-        seen.join(listed, "drop_id", "full_outer")
+        seen.join(listed, "drop_id", "left")
         .orderBy(F.col("landed_at").isNull(), "landed_at", "drop_id")
         .select("drop_id")
         .collect()
@@ -147,6 +149,7 @@ def incremental_bronze_ingest(
 
 
 SNAPSHOT_ORDER_TS = "__update_ts"
+STORED_COLUMNS = [*USER_COLUMNS, SNAPSHOT_ORDER_TS]
 
 
 def merge_drops_into_snapshot(
@@ -159,10 +162,11 @@ def merge_drops_into_snapshot(
     max_units: int | None = None,
     compact_every: int = 32,
 ) -> DataFrame:
-    """Merge pending drops, in landing order, into the stored typed snapshot.
+    """Merge pending drops, in landing order, into the stored snapshot and return it, typed.
 
-    The snapshot is stored as a base plus deltas (merge on read).  Each unit writes its
-    typed rows as a delta to a new folder and commits it with the unit's drops, so a unit
+    The snapshot is stored as a base plus deltas (merge on read), with values as they came, so
+    that a changed mapping applies to all of it.  Each unit writes the latest row per id of its
+    drops as a delta to a new folder and commits it with the unit's drops, so a unit
     costs in proportion to its drops, not to the snapshot.  Rows are ranked per id in the
     version order (raw update time read as a timestamp, NULL last, then drop_id and
     line_no descending) when compacting and when reading.  Every ``compact_every`` deltas the base and deltas are
@@ -172,7 +176,6 @@ def merge_drops_into_snapshot(
     overwritten; uncommitted attempts stay invisible.
     """
     spark = rows.sparkSession
-    typed_cols = USER_COLUMNS + [SNAPSHOT_ORDER_TS]
     pending = _pending(spark, rows, drops, log_dir)
     landing = _land_pending(rows, pending, new_work_dir(spark, "landing-drops")) if pending else None
     landed = _landed(spark, landing)
@@ -180,10 +183,8 @@ def merge_drops_into_snapshot(
     for n, unit in enumerate(_units(pending, drops_per_unit)):
         if max_units is not None and n >= max_units:
             break
-        incoming = mappings.apply_type_mapping(
-            _unit_rows(landed, unit, rows.columns).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date")),
-            mapping,
-        ).select(*typed_cols)
+        incoming = _unit_rows(landed, unit, rows.columns).withColumn(SNAPSHOT_ORDER_TS, read_timestamp("update_date"))
+        incoming = _first_per_id(incoming.select(*STORED_COLUMNS))
         version += 1
         folder = f"delta={version:09d}-{_new_attempt()}"
         incoming.write.parquet(f"{snapshot_dir}/{folder}")
@@ -191,12 +192,20 @@ def merge_drops_into_snapshot(
         deltas.append(folder)
         if len(deltas) >= compact_every:
             folder = f"base={version:09d}-{_new_attempt()}"
-            _first_per_id(_stored(spark, snapshot_dir, base, deltas, typed_cols)).write.parquet(f"{snapshot_dir}/{folder}")
+            _first_per_id(_stored(spark, snapshot_dir, base, deltas)).write.parquet(f"{snapshot_dir}/{folder}")
             _commit(spark, log_dir, [None], version, folder, "base")
             base, deltas = folder, []
+    return stored_snapshot(spark, mapping, snapshot_dir, log_dir)
+
+
+def stored_snapshot(spark: SparkSession, mapping: list[tuple[str, str]], snapshot_dir: str, log_dir: str) -> DataFrame:
+    """The snapshot as last committed, retyped by ``mapping``; nothing is merged or written."""
+    _, base, deltas = _snapshot_state(spark, log_dir)
     if base is None and not deltas:
-        return spark.createDataFrame([], rows_schema(spark, USER_COLUMNS))
-    return _first_per_id(_stored(spark, snapshot_dir, base, deltas, typed_cols)).select(*USER_COLUMNS)
+        current = spark.createDataFrame([], rows_schema(spark, USER_COLUMNS))
+    else:
+        current = _first_per_id(_stored(spark, snapshot_dir, base, deltas)).select(*USER_COLUMNS)
+    return mappings.apply_type_mapping(current, mapping).select(*USER_COLUMNS)
 
 
 def _first_per_id(df: DataFrame) -> DataFrame:
@@ -204,9 +213,9 @@ def _first_per_id(df: DataFrame) -> DataFrame:
     return dedup.latest_per_key(df, [KEY], order)
 
 
-def _stored(spark: SparkSession, snapshot_dir: str, base: str | None, deltas: list[str], columns: list[str]) -> DataFrame:
+def _stored(spark: SparkSession, snapshot_dir: str, base: str | None, deltas: list[str]) -> DataFrame:
     folders = ([base] if base else []) + deltas
-    return spark.read.parquet(*[f"{snapshot_dir}/{f}" for f in folders]).select(*columns)
+    return spark.read.parquet(*[f"{snapshot_dir}/{f}" for f in folders]).select(*STORED_COLUMNS)
 
 
 def _snapshot_state(spark: SparkSession, log_dir: str) -> tuple[int, str | None, list[str]]:
