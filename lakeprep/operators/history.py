@@ -24,6 +24,20 @@ _PID = "__pid"
 _LOCAL = "__local"
 
 
+def plain_value(value: Column, kind: T.DataType) -> Column:
+    """Timestamps as microseconds: Python's local datetimes can't tell the hour that a change from
+    summer time repeats."""
+    return F.unix_micros(value) if isinstance(kind, T.TimestampType) else value
+
+
+def plain_type(kind: T.DataType) -> T.DataType:
+    return T.LongType() if isinstance(kind, T.TimestampType) else kind
+
+
+def typed_value(value: Column, kind: T.DataType) -> Column:
+    return F.timestamp_micros(value) if isinstance(kind, T.TimestampType) else value
+
+
 def sequence_versions(
     versions: DataFrame,
     key: str,
@@ -53,7 +67,8 @@ def sequence_versions(
     tagged = sorted_rows.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
-    edge = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in carry])
+    types = {f.name: f.dataType for f in versions.schema.fields}
+    edge = F.struct(F.col(key).alias("k"), *[plain_value(F.col(c), types[c]).alias(c) for c in carry])
     # A partition is sorted by key, so its first key is the smallest and its last key the
     # largest; ordering rows by (key, -local) finds where those keys' runs end and start.
     by_key_then_last = F.struct(F.col(key), -F.col(_LOCAL))
@@ -61,7 +76,6 @@ def sequence_versions(
         F.count(F.lit(1)).alias("n"),
         F.min_by(edge, F.col(_LOCAL)).alias("first"),
         F.max_by(edge, F.col(_LOCAL)).alias("last"),
-        (F.min_by(F.col(_LOCAL), by_key_then_last) + 1).alias("first_run"),
         (F.count(F.lit(1)) - F.max_by(F.col(_LOCAL), by_key_then_last)).alias("last_run"),
     )
     parts = sorted(summary.collect(), key=lambda r: r[_PID])
@@ -88,7 +102,6 @@ def sequence_versions(
                 *[nxt["first"][c] if next_continues else None for c in carry_next],
             )
         )
-    types = {f.name: f.dataType for f in versions.schema.fields}
     schema = T.StructType(
         [
             T.StructField(_PID, T.IntegerType()),
@@ -97,8 +110,8 @@ def sequence_versions(
             T.StructField("__continues", T.BooleanType()),
             T.StructField("__base", T.LongType()),
             T.StructField("__next_continues", T.BooleanType()),
-            *[T.StructField("__bprev_" + c, types[c]) for c in carry_prev],
-            *[T.StructField("__bnext_" + c, types[c]) for c in carry_next],
+            *[T.StructField("__bprev_" + c, plain_type(types[c])) for c in carry_prev],
+            *[T.StructField("__bnext_" + c, plain_type(types[c])) for c in carry_next],
         ]
     )
     # One row per non-empty partition: the size of this broadcast is bounded by the
@@ -114,10 +127,10 @@ def sequence_versions(
     no_previous = F.lag(_LOCAL).over(w).isNull()
     no_next = F.lead(_LOCAL).over(w).isNull()
     for c in carry_next:
-        boundary = F.when((F.col(_LOCAL) == F.col("__n") - 1) & F.col("__next_continues"), F.col("__bnext_" + c))
+        boundary = F.when((F.col(_LOCAL) == F.col("__n") - 1) & F.col("__next_continues"), typed_value(F.col("__bnext_" + c), types[c]))
         columns.append(F.when(no_next, boundary).otherwise(F.lead(c).over(w)).alias("next_" + c))
     for c in carry_prev:
-        boundary = F.when((F.col(_LOCAL) == 0) & F.col("__continues"), F.col("__bprev_" + c))
+        boundary = F.when((F.col(_LOCAL) == 0) & F.col("__continues"), typed_value(F.col("__bprev_" + c), types[c]))
         columns.append(F.when(no_previous, boundary).otherwise(F.lag(c).over(w)).alias("prev_" + c))
     return joined.select(*columns)
 
@@ -163,10 +176,11 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
     )
     # Sorted by key: the last key is the largest, and the greatest (key, value) pair holds
     # the largest value of the last key's run (NULL values sort first and never win).
+    types = {f.name: f.dataType for f in df.schema.fields}
     tails = tagged.groupBy(_PID).agg(
         F.min_by(F.col(key), F.col(_LOCAL)).alias("fk"),
         F.max_by(F.col(key), F.col(_LOCAL)).alias("lk"),
-        F.max_by(F.col(value), F.struct(F.col(key), F.col(value))).alias("last_run_max"),
+        plain_value(F.max_by(F.col(value), F.struct(F.col(key), F.col(value))), types[value]).alias("last_run_max"),
     )
     parts = sorted(tails.collect(), key=lambda r: r[_PID])
     carried: dict[int, object] = {}
@@ -181,19 +195,18 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
             incoming = max(present) if present else None
         carried[i] = incoming
         boundary_rows.append((p[_PID], p["fk"], continues, incoming))
-    types = {f.name: f.dataType for f in df.schema.fields}
     schema = T.StructType(
         [
             T.StructField(_PID, T.IntegerType()),
             T.StructField("__first_key", types[key]),
             T.StructField("__continues", T.BooleanType()),
-            T.StructField("__carried", types[value]),
+            T.StructField("__carried", plain_type(types[value])),
         ]
     )
     # One row per non-empty partition: bounded by the partition count.
     boundaries = spark.createDataFrame(boundary_rows, schema)
     earlier = Window.partitionBy(_PID, key).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
-    carried_in = F.when(F.col("__continues") & (F.col(key) == F.col("__first_key")), F.col("__carried"))
+    carried_in = F.when(F.col("__continues") & (F.col(key) == F.col("__first_key")), typed_value(F.col("__carried"), types[value]))
     return tagged.join(F.broadcast(boundaries), _PID).select(
         *[F.col(c) for c in df.columns], F.greatest(F.max(value).over(earlier), carried_in).alias(out)
     )

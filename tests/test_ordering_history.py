@@ -1,11 +1,59 @@
+import os
 import random
+import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.operators import history, ordering
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Small partitions stay apart, so that runs of one key cross them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.fixture
+def summer_time_zone():
+    """Python reads local times in a zone where an hour repeats each autumn."""
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    yield
+    os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+    time.tzset()
+
+
+def test_sorted_rows_span_partitions(spark):
+    df, _ = made_up_versions(spark)
+    assert df.orderBy("id", "ts").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_times_in_a_repeated_hour_survive_partition_borders(spark, summer_time_zone):
+    # Made-up versions of one key, a minute apart, around the end of summer time in 2024.
+    start = 1_730_606_400
+    df = spark.range(600).selectExpr(
+        "'a' as id", f"timestamp_seconds({start} + id * 60) as ts", f"timestamp_seconds({start} + id * 60) as landed_at", "id as line_no"
+    )
+    spans = history.validity_history(df, "id", "ts", ["line_no"])
+    assert spans.where("unix_micros(valid_to) - unix_micros(valid_from) != 60000000").count() == 0
+    assert spans.where("valid_to is null").count() == 1
+    late = df.withColumn("ts", F.expr("ts - make_dt_interval(0, 0, 2 * line_no % 7)"))
+    newest = {}
+    rows = sorted(late.selectExpr("line_no", "unix_micros(ts)").collect())
+    best = None
+    for line, moment in rows:
+        if best is not None and moment < best:
+            newest[line] = best
+        best = moment if best is None else max(best, moment)
+    found = history.late_arrivals(late, "id", "ts", "landed_at").selectExpr("line_no", "unix_micros(newer_ts)").collect()
+    assert {r[0]: r[1] for r in found} == newest
+
+
 def made_up_versions(spark, n=3000, seed=5):
     rng = random.Random(seed)
     rows = []
