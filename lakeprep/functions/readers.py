@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 # to six digits and an optional trailing 'Z'.  A date alone means midnight.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?Z?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?Z?\z"
 )
 # Integer spelling: an optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal spelling: optional sign, digits, optional fraction, optional exponent.
-DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 INT_NAMES = {"int", "integer"}
 BIGINT_NAMES = {"bigint", "long"}

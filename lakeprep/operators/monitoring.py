@@ -98,7 +98,7 @@ def drop_health(rows: DataFrame, drops: DataFrame, key: str = "id", ts_text: str
     aggregate on (drop, record) followed by one on drop, both with partial aggregation.
     """
     k = F.col(key)
-    clean_key = k.rlike(r"^[0-9]+$") & ~((F.length(k) > 1) & k.startswith("0"))
+    clean_key = k.rlike(r"^[0-9]+\z") & ~((F.length(k) > 1) & k.startswith("0"))
     per_drop = rows.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         (F.count(F.lit(1)) - F.countDistinct("line_no")).alias("n_repeated_rows"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +49,36 @@ def read_raw_folder(spark: SparkSession, path: str, manifest: DataFrame | None =
     return keyed.join(listed, "__base").drop("__base")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def base_name(path):
     """The last path segment of a file path or URI."""
     return F.regexp_extract(path, r"[^/]+$", 0)
 
 
+def stored_rows(spark: SparkSession, folder: str) -> int | None:
+    """Rows of a Parquet folder; None if there is none."""
+    try:
+        return spark.read.parquet(folder).count()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_checked(df: DataFrame, destination: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet, read it back and check the row count against the rows
-    the write job produced (observed during the write, not recomputed)."""
+    the write job produced (observed during the write, not recomputed), plus those that an
+    appended folder held before.  ``ignore`` returns an existing folder as it is."""
+    before = stored_rows(df.sparkSession, destination) if mode in ("append", "ignore") else None
+    if mode == "ignore" and before is not None:
+        return df.sparkSession.read.parquet(destination)
     written = Observation("written")
     write_parquet(df.observe(written, F.count(F.lit(1)).alias("rows")), destination, mode=mode)
     back = df.sparkSession.read.parquet(destination)
-    expected = written.get["rows"]
+    expected = written.get["rows"] + (before or 0)
     actual = back.count()
     if actual != expected:
         raise RowCountMismatch(f"{destination}: wrote {expected} rows, read back {actual}")
@@ -102,7 +121,7 @@ def snapshot_from_csv_folder(
 def convert_files(files: DataFrame, destination: str, columns: Sequence[str] = DATA_COLUMNS, mode: str = "errorifexists") -> DataFrame:
     """Every record of every file as one all-string row, columns matched by header name,
     written as Parquet to ``destination`` and read back after a row-count check."""
-    rows = csv_text.records_as_columns(csv_text.csv_records(files), columns)
+    rows = csv_text.records_as_columns(csv_text.csv_records(files, tasks=shuffle_tasks(files.sparkSession)), columns)
     return write_checked(rows, destination, mode).select("file_id", "record_no", *columns)
 
 
@@ -115,7 +134,7 @@ def raw_to_bronze(spark: SparkSession, lake_dir: str, destination: str | None =
 def csv_file_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Shape of every raw file: header against the expected columns, record counts,
     ragged records, byte-order mark and line endings."""
-    return csv_text.file_shape(csv_text.csv_records(load_files(spark, lake_dir)), DATA_COLUMNS)
+    return csv_text.file_shape(csv_text.csv_records(load_files(spark, lake_dir), tasks=shuffle_tasks(spark)), DATA_COLUMNS)
 
 
 def csv_malformed_records(
@@ -128,7 +147,7 @@ def csv_malformed_records(
     Returns the quarantined records: ``file_id``, ``record_no``, ``n_fields``, ``n_header``.
     """
     records = (
-        csv_text.csv_records(load_files(spark, lake_dir))
+        csv_text.csv_records(load_files(spark, lake_dir), tasks=shuffle_tasks(spark))
         .filter(F.col("record_no") > 0)
         .withColumn("n_fields", F.size("fields"))
         .withColumn("n_header", F.size("header"))
@@ -151,7 +170,7 @@ def raw_to_bronze_strict(
     have exactly that many fields; other files go whole, with the reason, to quarantine.
     Fields are never padded, truncated or reordered."""
     files = load_files(spark, lake_dir)
-    records = csv_text.csv_records(files).checkpoint(eager=True)
+    records = csv_text.csv_records(files, tasks=shuffle_tasks(files.sparkSession)).checkpoint(eager=True)
     expected = F.array(*[F.lit(c) for c in DATA_COLUMNS])
     file_checks = records.groupBy("file_id").agg(
         (F.first("header") == expected).alias("header_ok"),
@@ -189,6 +208,15 @@ def header_extras(records: DataFrame, expected: Sequence[str]) -> list[str]:
     return [r["name"] for r in names]
 
 
+def require_distinct_names(columns: Sequence[str]) -> None:
+    """Parquet columns are found without regard to case, so such names can't stand side by side."""
+    by_name: dict[str, list[str]] = {}
+    for column in columns:
+        by_name.setdefault(column.lower(), []).append(column)
+    if clashes := [names for names in by_name.values() if len(names) > 1]:
+        raise ValueError(f"header names differ only in case: {clashes}")
+
+
 def raw_to_bronze_schema_merge(
     spark: SparkSession, lake_dir: str, destination: str | None = None, mode: str = "append"
 ) -> DataFrame:
@@ -196,8 +224,9 @@ def raw_to_bronze_schema_merge(
     name in order of first appearance.  Rows are appended to ``destination`` and read back
     with Parquet schema merging, so files written earlier with fewer columns stay
     readable and show NULL in the new ones."""
-    records = csv_text.csv_records(load_files(spark, lake_dir)).checkpoint(eager=True)
+    records = csv_text.csv_records(load_files(spark, lake_dir), tasks=shuffle_tasks(spark)).checkpoint(eager=True)
     columns = [*DATA_COLUMNS, *header_extras(records, DATA_COLUMNS)]
+    require_distinct_names(columns)
     destination = destination or new_work_dir(spark, "bronze-users-merged")
     write_parquet(csv_text.records_as_columns(records, columns), destination, mode=mode)
     merged = spark.read.option("mergeSchema", "true").parquet(destination)

@@ -110,24 +110,19 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def csv_records(
-    files: DataFrame, id_col: str = "file_id", content_col: str = "content", min_tasks: int | None = None
+    files: DataFrame, id_col: str = "file_id", content_col: str = "content", tasks: int | None = None
 ) -> DataFrame:
     """One row per line-record of every file: ``file_id``, ``record_no`` (0 for the header,
     then records from 1), the file's ``header`` names, the record's raw ``fields`` and the
     file's ``has_bom`` and ``crlf`` flags.  Every file yields its header row, even when it
     has no records.
 
-    When the file table arrives in fewer than ``min_tasks`` partitions (default: the
-    cluster's default parallelism), files are hash-distributed by id first so that the
-    splitting runs in parallel; large inputs already arrive in many splits and are not
-    shuffled.
+    ``tasks`` deals the files out by id to that many tasks first, for tables stored in fewer
+    splits than the cluster can work on at once; without it they are split where they lie.
     """
     source = files.select(F.col(id_col).cast("long").alias("file_id"), F.col(content_col))
-    if source.isStreaming:
-        return source.mapInArrow(_split_batches, RECORDS_SCHEMA)
-    min_tasks = min_tasks or source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < min_tasks:
-        source = source.repartition(min_tasks, "file_id")
+    if tasks is not None:
+        source = source.repartition(tasks, "file_id")
     return source.mapInArrow(_split_batches, RECORDS_SCHEMA)
 
 
