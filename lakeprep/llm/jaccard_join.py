@@ -173,7 +173,7 @@ def class_lists(signed: DataFrame) -> DataFrame:
     groups = signed.where("n > 0").groupBy("group").agg(F.first("prefix").alias("prefix"))
     listed = written(groups.select("group", F.posexplode("prefix").alias("place", "shingle")), "group-lists")
     shared = listed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    several = listed.join(sized(written(shared.select("shingle"), "shared-shingles"), 16), "shingle", "left_semi")
+    several = listed.join(shared.select("shingle").hint("merge"), "shingle", "left_semi")
     # Classes of one group share all its shingles; the group itself lists them.
     alone = classes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
     within = alone.select("group", F.lit(0).alias("place"), F.col("group").alias("shingle"))

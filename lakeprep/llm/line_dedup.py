@@ -83,7 +83,7 @@ def remove_spread_lines(
         .groupBy(F.col("doc_id").alias(key))
         .agg(F.collect_set("line").alias(drop))
     )
-    joined = docs.join(written(by_document, "dropped-lines"), docs[doc_id].eqNullSafe(F.col(key)), "left")
+    joined = docs.join(by_document.hint("merge"), docs[doc_id].eqNullSafe(F.col(key)), "left")
     all_lines = F.split(F.col(text), "\n")
     kept = F.filter(all_lines, lambda line: ~(long_enough(line, min_words) & F.array_contains(F.col(drop), line_key(line))))
     changed = F.when(F.col(drop).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
