@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.functions.readers import read_timestamp
 from lakeprep.operators import dedup, mappings
-from lakeprep.operators.records import DATA_COLUMNS, KEY, VERSION_TS, newest_first_order, with_version_ts
+from lakeprep.operators.records import DATA_COLUMNS, KEY, LINEAGE_COLUMNS, USER_COLUMNS, VERSION_TS, newest_first_order, with_version_ts
 from lakeprep.plans.snapshots import USERS_TABLE, build_typed_snapshot, publish
 from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.session import new_work_dir
@@ -118,6 +119,33 @@ def snapshot_from_csv_folder(
     return build_typed_snapshot(bronze, list(keys), list(order), list(mapping), on_error)
 
 
+def typed_snapshot_from_files(
+    spark: SparkSession, source: str, mapping_file: str, bronze_destination: str, snapshot_destination: str
+) -> DataFrame:
+    """The typed current user snapshot from CSV drops and a JSON mapping file.
+
+    The mapping is validated before anything is written.  All records go as text to
+    ``bronze_destination``; the latest of each user, retyped, to ``snapshot_destination``.
+    The files have the user columns with ``drop_id`` and ``line_no``, and quoted values may
+    hold line breaks; a file whose header differs is an error.
+    """
+    mapping = mappings.read_mapping_file(spark, mapping_file, USER_COLUMNS)
+    lineage = [F.col(c).cast("long") for c in LINEAGE_COLUMNS]
+    typed = snapshot_from_csv_folder(
+        spark,
+        source,
+        bronze_destination,
+        [KEY],
+        [read_timestamp("update_date").desc_nulls_last(), *(c.desc() for c in lineage)],
+        mapping,
+        multiLine=True,
+        enforceSchema=False,
+        recursiveFileLookup=True,
+    )
+    write_parquet(typed.select(*DATA_COLUMNS, *lineage), snapshot_destination)
+    return spark.read.parquet(snapshot_destination)
+
+
 def convert_files(files: DataFrame, destination: str, columns: Sequence[str] = DATA_COLUMNS, mode: str = "errorifexists") -> DataFrame:
     """Every record of every file as one all-string row, columns matched by header name,
     written as Parquet to ``destination`` and read back after a row-count check."""
