@@ -3,8 +3,7 @@
 Skew: a single key (a service account, say) may hold a large share of all rows.  The
 latest-version operator therefore ranks with ``row_number() == 1``, which Spark plans as
 a partial ``WindowGroupLimit`` before the shuffle, so every map task sends at most one
-row per key; a hot key never reaches the reducer with more rows than there are map
-tasks.  Joins back to the winners go through adaptive skew-join splitting.
+row per key; a hot key never reaches the reducer with more rows than there are map tasks.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.operators.records import null_safe_equal
-
 _RANK = "__rank"
 
 
@@ -67,77 +64,3 @@ def resent_content(df: DataFrame, content: Sequence[str], carrier: str = "drop_i
         )
         .filter(F.col("n_drops") >= 2)
     )
-
-
-def hot_values(df: DataFrame, column: str, min_share: float) -> list:
-    """Values of ``column`` that may hold at least ``min_share`` of the rows.
-
-    Spark's frequent-items sketch keeps at most ``1 / min_share`` counters per task, so the
-    pass has bounded memory and the list (a superset of the truly hot values) has at most
-    that many entries.  NULL is never listed.
-    """
-    found = df.select(column).freqItems([column], support=min_share).first()[0] or []
-    return [v for v in found if v is not None]
-
-
-def salted_join_to_one_per_key(
-    many: DataFrame,
-    one: DataFrame,
-    key: str,
-    hot: list,
-    salts: int = 16,
-    salt_from: Sequence[str] = (),
-) -> DataFrame:
-    """Inner join of ``many`` (any number of rows per key) with ``one`` (one row per key)
-    on ``key``, NULL equal to NULL, with hot keys split over ``salts`` tasks.
-
-    Rows of a hot key get a salt from a hash of ``salt_from`` (deterministic, so a
-    recomputed task produces the same rows); the matching row of ``one`` is replicated
-    once per salt.  Other keys keep salt 0 and are joined as usual.  ``many`` and ``one``
-    are aliased ``m`` and ``o`` in the result.
-    """
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts)) if salt_from else F.lit(0)
-    many_salted = many.withColumn("__salt", F.when(is_hot, spread).otherwise(F.lit(0)).cast("int"))
-    one_salted = one.withColumn(
-        "__salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    )
-    cond = F.col(f"m.{key}").eqNullSafe(F.col(f"o.{key}")) & (F.col("m.__salt") == F.col("o.__salt"))
-    return many_salted.alias("m").join(one_salted.alias("o"), cond, "inner")
-
-
-def superseded_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    carry: Sequence[str],
-    winner_prefix: str = "winner_",
-    hot_share: float = 0.005,
-) -> DataFrame:
-    """Every row except exactly one per key, the winner of :func:`latest_per_key`.
-
-    Output columns: ``carry`` of the superseded row, then the winner's ``carry`` columns
-    prefixed with ``winner_prefix``.  Full copies of a winner other than the winner itself
-    are superseded too, so output rows plus distinct keys equals input rows.
-
-    Rows get an identity from ``monotonically_increasing_id`` evaluated on ``df``, so ``df``
-    must be deterministic: a file scan (possibly projected) or a checkpointed frame.  The
-    winner is picked with that identity as the final tie-breaker, and every row is joined
-    to the winner of its key.  For a single key column, keys holding at least
-    ``hot_share`` of the rows are salted in that join (see
-    :func:`salted_join_to_one_per_key`); other joins rely on adaptive skew-join splitting.
-    """
-    row_id = "__row_id"
-    tagged = df.withColumn(row_id, F.monotonically_increasing_id())
-    winners = latest_per_key(tagged, keys, list(order) + [F.col(row_id).asc()]).select(
-        *keys, *[F.col(c).alias(winner_prefix + c) for c in carry], F.col(row_id).alias("__winner_row_id")
-    )
-    if len(keys) == 1:
-        hot = hot_values(df, keys[0], hot_share)
-        joined = salted_join_to_one_per_key(tagged, winners, keys[0], hot, salt_from=[row_id])
-    else:
-        joined = tagged.alias("m").join(winners.alias("o"), null_safe_equal("m", "o", list(keys)), "inner")
-    return joined.filter(F.col("m." + row_id) != F.col("o.__winner_row_id")).select(
-        *[F.col("m." + c).alias(c) for c in carry],
-        *[F.col("o." + winner_prefix + c).alias(winner_prefix + c) for c in carry],
-    )

@@ -159,6 +159,53 @@ def changed_columns(versions: DataFrame, key: str, order: Sequence[str], compare
     )
 
 
+def superseded_rows(
+    df: DataFrame, key: str, order: Sequence[Column], carry: Sequence[str], winner_prefix: str = "winner_"
+) -> DataFrame:
+    """Every row except exactly one per ``key`` (NULL keys form one group): the first in ``order``.
+
+    Output columns: ``carry`` of the superseded row, then those of its key's winner prefixed
+    with ``winner_prefix``.  Full copies of a winner other than the winner itself are
+    superseded too, so output rows plus distinct keys equals input rows.
+
+    The rows are range-sorted by (key, order) once and checkpointed, so the winner is the first
+    row of its key's run.  A run that began in an earlier partition takes its winner from a
+    summary with one row per partition, so no task holds more than a partition however many
+    rows one key has.
+    """
+    sorted_rows = df.orderBy(F.col(key).asc_nulls_first(), *order, F.rand(seed=17))
+    narrow = sorted_rows.select(F.col(key).alias("__key"), F.struct(*carry).alias("__row")).checkpoint(eager=True)
+    tagged = narrow.withColumn(_PID, F.spark_partition_id()).withColumn(_LOCAL, F.monotonically_increasing_id())
+    by_partition = Window.orderBy(_PID)
+    summary = tagged.groupBy(_PID).agg(
+        F.min_by(F.struct("__key"), _LOCAL).alias("first"),
+        F.max_by(F.struct("__key", "__row"), F.struct("__key", -F.col(_LOCAL))).alias("last"),
+    )
+    continues = F.lag("last").over(by_partition).isNotNull() & F.lag("last.__key").over(by_partition).eqNullSafe(F.col("first.__key"))
+    # The last run of a partition began there, unless one run from before fills the partition.
+    began_here = ~(F.col("__continues") & F.col("first.__key").eqNullSafe(F.col("last.__key")))
+    carried = F.last(F.when(began_here, F.col("last.__row")), ignorenulls=True)
+    # One row per non-empty partition: the size of this broadcast is bounded by the partition count.
+    edges = summary.withColumn("__continues", continues).select(
+        _PID,
+        "__continues",
+        F.col("first.__key").alias("__first_key"),
+        carried.over(by_partition.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"),
+    )
+    run = Window.partitionBy(_PID, "__key").orderBy(_LOCAL)
+    continued = F.col("__continues") & F.col("__key").eqNullSafe(F.col("__first_key"))
+    return (
+        tagged.join(F.broadcast(edges), _PID)
+        .select(
+            "__row",
+            F.when(continued, F.col("__carried")).otherwise(F.first("__row").over(run)).alias("__winner"),
+            (continued | (F.row_number().over(run) > 1)).alias("__superseded"),
+        )
+        .where("__superseded")
+        .select(*[F.col(f"__row.{c}").alias(c) for c in carry], *[F.col(f"__winner.{c}").alias(winner_prefix + c) for c in carry])
+    )
+
+
 def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: per ``key``, the greatest ``value`` among rows with a strictly smaller
     ``order`` (NULL when there is none).  ``df`` holds one row per (key, order) with a

@@ -184,7 +184,7 @@ def resent_records(spark: SparkSession, lake_dir: str) -> DataFrame:
 def superseded_versions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every row the latest-per-key rule discards, with the row that replaced it."""
     rows = with_version_ts(user_records(spark, lake_dir))
-    out = dedup.superseded_rows(rows, [KEY], newest_first_order(), ["drop_id", "line_no", KEY])
+    out = history.superseded_rows(rows, KEY, newest_first_order(), ["drop_id", "line_no", KEY])
     return out.select("drop_id", "line_no", KEY, "winner_drop_id", "winner_line_no")
 
 

@@ -1,3 +1,4 @@
+import collections
 import os
 import random
 import time
@@ -137,3 +138,23 @@ def test_running_max_before_when_one_key_spans_partitions(spark):
     for key, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
         assert out[(key, t)] == best.get(key)
         best[key] = v if best.get(key) is None else max(best[key], v)
+
+
+def test_superseded_rows_across_partitions(spark):
+    """One key and the rows without a key each fill several partitions; some rows are full copies."""
+    rng = random.Random(11)
+    rows = [(rng.choice(["a"] * 6 + [None] * 4 + ["b", "c", "d", ""]), rng.randrange(900), rng.randrange(3)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "id string, ts int, line_no int").repartition(5)
+    order = [F.col("ts").desc(), F.col("line_no").desc()]
+    found = history.superseded_rows(df, "id", order, ["id", "ts", "line_no"]).collect()
+    winners = {}
+    for key, *version in rows:
+        winners[key] = max(winners.get(key, version), version)
+    expected = collections.Counter((k, ts, n, k, *winners[k]) for k, ts, n in rows)
+    expected.subtract((k, *w, k, *w) for k, w in winners.items())
+    assert collections.Counter(map(tuple, found)) == +expected
+
+
+def test_no_superseded_rows_in_an_empty_table(spark):
+    empty = spark.createDataFrame([], "id string, ts int")
+    assert history.superseded_rows(empty, "id", [F.col("ts").desc()], ["id", "ts"]).count() == 0
