@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.readers import read_bigint, read_double, read_int, read_timestamp
+from lakeprep.functions.readers import read_bigint, read_double, read_timestamp
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
 
@@ -129,55 +129,53 @@ def keys_without_readable_time(df: DataFrame, key: str, ts_text: str) -> DataFra
     )
 
 
+LONG_TEXT_BYTES = 64
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_null``, ``n_distinct`` non-NULL values and, for string
     columns, ``min_length``/``max_length`` in characters.
 
-    The table is unpivoted to (column, value), reduced to distinct (column, value) pairs
-    with counts (a well spread shuffle), then summed per column.
+    Counts and lengths come from one plain aggregate.  Only distinct (column, value) pairs are
+    shuffled, with a SHA-256 digest in place of each value of more than ``LONG_TEXT_BYTES``.
     """
-    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    long_form = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in df.columns
-                ]
-            )
-        ).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    per_value = long_form.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-    is_text = F.col("column_name").isin(sorted(string_cols))
-    length = F.when(is_text, F.length("value"))
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("__n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("__n"))), F.lit(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"),
-        F.min(length).cast("int").alias("min_length"),
-        F.max(length).cast("int").alias("max_length"),
-    )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __ord int")
-    return (
-        names.join(profile, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-            F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"),
-            F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-            "min_length",
-            "max_length",
-        )
+    counts, rows = [F.count(F.lit(1)).alias("n")], []
+    for i, field in enumerate(df.schema.fields):
+        length = F.length(field.name) if field.dataType.simpleString() == "string" else F.lit(None).cast("int")
+        counts += [F.count(field.name).alias(f"n_{i}"), F.min(length).alias(f"min_{i}"), F.max(length).alias(f"max_{i}")]
+        nulls = (F.col("n") - F.col(f"n_{i}")).alias("n_null")
+        lengths = F.col(f"min_{i}").alias("min_length"), F.col(f"max_{i}").alias("max_length")
+        rows.append(F.struct(F.lit(field.name).alias("column_name"), F.col("n").alias("n_rows"), nulls, *lengths))
+    plain = df.agg(*counts).select(F.inline(F.array(*rows)))
+
+    def short(value: Column) -> Column:
+        return F.when(F.octet_length(value) <= LONG_TEXT_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+
+    cells = [F.struct(F.lit(c).alias("name"), short(F.col(c).cast("string")).alias("value")) for c in df.columns]
+    distinct = df.select(F.inline(F.array(*cells))).where("value is not null").distinct().groupBy("name").agg(F.count("*").alias("n_distinct"))
+    return plain.join(distinct, F.col("column_name") == F.col("name"), "left").select(
+        "column_name", "n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"), "min_length", "max_length"
     )
 
 
-# Candidate types of type inference, narrowest first, with their readers.
-INFERENCE_LADDER = [
-    ("int", read_int),
-    ("bigint", read_bigint),
-    ("double", read_double),
-    ("timestamp", read_timestamp),
-]
+# Candidate types of type inference, narrowest first, each with the kinds of values that read as it.
+INFERENCE_LADDER = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+}
+
+
+def narrowest_kind(value: Column) -> Column:
+    """Name of the narrowest type of :data:`INFERENCE_LADDER` that a text reads as, else NULL."""
+    whole = read_bigint(value)
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(whole.isNotNull(), "bigint")
+        .when(read_double(value).isNotNull(), "double")
+        .when(read_timestamp(value).isNotNull(), "timestamp")
+    )
 
 
 def infer_types(df: DataFrame, columns: Sequence[str], threshold: float = 0.95) -> DataFrame:
@@ -185,25 +183,20 @@ def infer_types(df: DataFrame, columns: Sequence[str], threshold: float = 0.95)
     ``threshold`` of its non-NULL values read as, else ``string``; with ``n_values`` and the
     ``share`` reading as the chosen type (1.0 for string).
 
-    The readability flags are computed in one projection (so each column is trimmed and
-    matched once per row) and summed in one global aggregation with map-side partial sums.
+    All columns go through one reading expression, small enough for the JVM to compile, which
+    reads each value once as its narrowest type; the kinds are counted per column with map-side
+    partial sums.
     """
-    flags = []
-    for c in columns:
-        flags.append(F.col(c).isNotNull().cast("int").alias(f"{c}__n"))
-        for name, reader in INFERENCE_LADDER:
-            flags.append(reader(F.col(c)).isNotNull().cast("int").alias(f"{c}__{name}"))
-    names = [f"{c}__n" for c in columns] + [f"{c}__{name}" for c in columns for name, _ in INFERENCE_LADDER]
-    counts = df.select(*flags).agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
-    rows = []
-    for c in columns:
-        n = F.col(f"{c}__n")
-        chosen = F.lit("string")
-        share = F.lit(1.0)
-        for name, _ in reversed(INFERENCE_LADDER):
-            s = F.col(f"{c}__{name}") / n
-            ok = (n > 0) & (s >= threshold)
-            chosen = F.when(ok, F.lit(name)).otherwise(chosen)
-            share = F.when(ok, s).otherwise(share)
-        rows.append(F.struct(F.lit(c).alias("column_name"), chosen.alias("inferred_type"), n.alias("n_values"), share.cast("double").alias("share")))
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    cells = [F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns]
+    kinds = df.select(F.inline(F.array(*cells))).where("value is not null").select("name", narrowest_kind(F.col("value")).alias("kind"))
+    read = [F.count_if(F.col("kind").isin(kinds_read)).alias(name) for name, kinds_read in INFERENCE_LADDER.items()]
+    counts = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("n"), *read)
+    chosen, share = F.lit("string"), F.lit(1.0)
+    for name in reversed(INFERENCE_LADDER):
+        enough = F.col(name) / F.col("n") >= threshold
+        chosen = F.when(enough, F.lit(name)).otherwise(chosen)
+        share = F.when(enough, F.col(name) / F.col("n")).otherwise(share)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, F.col("column_name") == F.col("name"), "left").select(
+        "column_name", chosen.alias("inferred_type"), F.coalesce("n", F.lit(0)).cast("long").alias("n_values"), share.cast("double").alias("share")
+    )
