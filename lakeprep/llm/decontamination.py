@@ -2,11 +2,12 @@
 
 Texts and items are sequences of lower-case words.  A random walk (the CGK embedding) copies a
 sequence to a longer one, repeating or leaving each word by random bits that depend on the word and
-the step; sequences a few edits apart then agree in most places.  The words at a few random places
-of the walk form a key, and windows of a text that share a key with an item of their size are
-candidates.  Several independent walks make it likely that a leaked item is found; the exact edit
-distance decides.  Windows with too few words of any item cannot be within the distance and start
-no walk.
+the step; short sequences a few edits apart then agree in most places.  Long items are cut into pieces,
+as edits add up along a walk.  The words at a few random places of the walk form a key, and windows of
+a text that share a key with a piece of their size are candidates.  Independent walks are added until
+they find the share ``TARGET_RECALL`` of the pieces with the most edits; the exact edit distance of the
+whole item decides.  Windows with too few words of any item cannot be within the distance and start no
+walk.
 """
 
 import re
@@ -26,9 +27,12 @@ ship_with_functions(sys.modules[__name__])
 
 MAX_DISTANCE = 0.15  # edits of words, as a share of the item's words
 MIN_ITEM_WORDS = 8
-WALKS = 10
-SAMPLED_PLACES = 3
-SIZE_CLASS = 1.1  # sizes of the items of one class differ by at most this factor
+PIECE_WORDS = 12  # items of twice this size and more are sought by pieces
+TARGET_RECALL = 0.99  # share of the pieces with the most allowed edits that the walks find
+SAMPLES = 2000  # random sequences on which the recall is measured
+SAMPLE_WORDS = 5000
+SAMPLED_PLACES = 6
+SIZE_CLASS = 1.1  # sizes of the pieces of one class differ by at most this factor
 BLOCK_CHARS = 8 << 20  # items sought in one pass over the texts
 GROUP_WORDS = 1 << 20
 WINDOW_BLOCK = 1 << 15
@@ -46,94 +50,130 @@ def allowed_edits(size: int) -> int:
     return int(MAX_DISTANCE * size)
 
 
-def edits_at(item: list[int], text: np.ndarray, most: int) -> int:
-    """Fewest word edits between ``item`` and a passage that starts where ``text`` starts; over
-    ``most``, any number over it."""
-    if np.array_equal(text[: len(item)], item):
-        return 0
-    passage = text[: len(item) + most].tolist()
-    row = list(range(len(passage) + 1))
-    for i, word in enumerate(item, 1):
-        low, high = max(1, i - most), min(len(passage), i + most)
-        before, row[low - 1] = row[low - 1], i if low == 1 else most + 1
-        best = row[low - 1]
-        for j in range(low, high + 1):
-            above = row[j] if j < i + most else most + 1
-            row[j], before = min(before + (word != passage[j - 1]), above + 1, row[j - 1] + 1), row[j]
-            best = min(best, row[j])
-        if best > most:
-            return most + 1
-    return min(row[max(0, len(item) - most) : len(item) + most + 1])
+def pieces_of(size: int) -> list[tuple[int, int]]:
+    """First word and size of the nearly equal pieces of an item.  If the whole item is within its
+    allowed distance, at least one piece is within its own."""
+    count = max(1, size // PIECE_WORDS)
+    cuts = [size * i // count for i in range(count + 1)]
+    return [(low, high - low) for low, high in zip(cuts, cuts[1:], strict=False)]
+
+
+def closest_passage(masks: dict[int, int], size: int, text: list[int]) -> tuple[int, int]:
+    """Fewest word edits between an item and any passage of ``text``, and the first place where such a
+    passage starts.  One number holds a whole column of the distance table, a bit for each word of the
+    item, and the text is read from its end (Myers' algorithm); ``masks`` has the places of each word."""
+    every, last = (1 << size) - 1, 1 << (size - 1)
+    more, less, distance = every, 0, size
+    best = (size, 0)
+    for at in range(len(text) - 1, -1, -1):
+        same = masks.get(text[at], 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (every & ~(across | more)), more & across
+        distance += bool(up & last) - bool(down & last)
+        up, down, same = up << 1 & every, down << 1 & every, same | less
+        more, less = down | (every & ~(same | up)), up & same
+        if distance <= best[0]:
+            best = (distance, at)
+    return best
+
+
+def walk_keys(words: np.ndarray, starts: np.ndarray, bits: np.ndarray, places: dict[int, np.ndarray], factors: np.ndarray) -> dict[int, np.ndarray]:
+    """Keys of the windows at ``starts`` under one walk, for each size class that has places in it."""
+    wanted = {c: np.full(len(starts), factors[c, -1]) for c in places}
+    at = defaultdict(list)
+    for c, sampled in places.items():
+        for factor, place in zip(factors[c], sampled, strict=False):
+            at[int(place)].append((c, factor))
+    position = starts.copy()
+    for step in range(max(at) + 1):
+        here = words[position]
+        for c, factor in at.get(step, ()):
+            # Odd factors and a rotation keep both word and place in the key.
+            wanted[c] = (wanted[c] ^ (here.astype(np.uint64) + np.uint64(1)) * factor) * np.uint64(0x9E3779B97F4A7C15)
+            wanted[c] ^= wanted[c] >> np.uint64(29)
+        position += (bits[here] >> np.uint64(step % 64) & np.uint64(1)).astype(np.int64)
+    return wanted
+
+
+def edited_samples(random: np.random.Generator, size: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random sequences of ``size`` words, and the same after ``edits`` random edits, each with other
+    words behind it: two arrays with a row for each sequence."""
+    width = 3 * size
+    plain = random.integers(1, SAMPLE_WORDS, (SAMPLES, width), np.int32)
+    edited = []
+    for row in plain[:, :size].tolist():
+        for kind in random.integers(0, 3, edits).tolist():
+            at = int(random.integers(0, len(row)))
+            row[at : at + (kind != 0)] = [] if kind == 1 else [int(random.integers(1, SAMPLE_WORDS))]
+        edited.append(row + random.integers(1, SAMPLE_WORDS, width - len(row)).tolist())
+    return plain, np.array(edited, np.int32)
 
 
 class ItemIndex:
-    """Keys of benchmark items under all walks."""
+    """Keys of the pieces of benchmark items under all walks."""
 
     def __init__(self, items: list[tuple[str | None, list[str]]], seed: int = 7):
-        random = np.random.default_rng(seed)
         self.ids = [i for i, words in items]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, words in items for w in words}), 1)}
         self.items = [[self.vocabulary[w] for w in words] for _, words in items]
-        self.classes: list[tuple[int, int, list[int]]] = []  # smallest size, most edits, items
-        for n in sorted(range(len(items)), key=lambda n: len(self.items[n])):
-            size = len(self.items[n])
+        self.masks: dict[int, dict[int, int]] = {}
+        pieces = sorted((size, n, first) for n, item in enumerate(self.items) for first, size in pieces_of(len(item)))
+        self.pieces = [(n, first) for _, n, first in pieces]
+        self.classes: list[tuple[int, int, list[int]]] = []  # smallest size, most edits, pieces
+        for piece, (size, _, _) in enumerate(pieces):
             if not self.classes or size > self.classes[-1][0] * SIZE_CLASS:
                 self.classes.append((size, 0, []))
             least, _, members = self.classes[-1]
-            self.classes[-1] = (least, allowed_edits(size), [*members, n])
-        self.padding = max(map(len, self.items)) * 2
-        shape = (WALKS, len(self.vocabulary) + 1)
-        self.bits = random.integers(0, 1 << 64, shape, np.uint64, endpoint=False)
-        self.places = [[np.sort(random.integers(0, int(1.5 * least), SAMPLED_PLACES)) for least, _, _ in self.classes] for _ in range(WALKS)]
+            members.append(piece)
+            self.classes[-1] = (least, allowed_edits(size), members)
+        self.padding = 2 * max(least for least, _, _ in self.classes)
+        self.add_walks(np.random.default_rng(seed))
+
+    def add_walks(self, random: np.random.Generator) -> None:
+        """Add walks until each size class finds ``TARGET_RECALL`` of random samples that have as many
+        edits as its pieces may have."""
         self.factors = random.integers(0, 1 << 63, (len(self.classes), SAMPLED_PLACES + 1), np.uint64) | np.uint64(1)
         flat = np.concatenate([np.array(i + [0] * self.padding, np.int32) for i in self.items])
-        starts = np.cumsum([0] + [len(i) + self.padding for i in self.items[:-1]])
-        self.by_key: list[dict[int, list[int]]] = []
-        for walk in range(WALKS):
-            found = defaultdict(list)
-            for number, (_, _, members) in enumerate(self.classes):
-                for key, n in zip(self.keys(flat, starts[members], walk, [number])[number].tolist(), members, strict=True):
-                    found[key].append(n)
-            self.by_key.append(dict(found))
-        self.sorted_keys = [np.array(sorted(k), np.uint64) for k in self.by_key]
-
-    def keys(self, words: np.ndarray, starts: np.ndarray, walk: int, classes: list[int]) -> dict[int, np.ndarray]:
-        """Keys of the windows at ``starts`` for each size class."""
-        wanted = {c: self.factors[c, -1] * np.ones(len(starts), np.uint64) for c in classes}
-        at = defaultdict(list)
-        for c in classes:
-            for factor, place in zip(self.factors[c], self.places[walk][c], strict=False):
-                at[int(place)].append((c, factor))
-        position, bits = starts.copy(), self.bits[walk]
-        for step in range(max(at) + 1):
-            here = words[position]
-            for c, factor in at.get(step, ()):
-                # Odd factors and a rotation keep both word and place in the key.
-                wanted[c] = (wanted[c] ^ (here.astype(np.uint64) + np.uint64(1)) * factor) * np.uint64(0x9E3779B97F4A7C15)
-                wanted[c] ^= wanted[c] >> np.uint64(29)
-            position += (bits[here] >> np.uint64(step % 64) & np.uint64(1)).astype(np.int64)
-        return wanted
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of window start and item that share a key."""
+        item_starts = np.cumsum([0] + [len(i) + self.padding for i in self.items[:-1]])
+        starts = np.array([item_starts[n] + first for n, first in self.pieces])
+        samples = {c: edited_samples(random, least, edits) for c, (least, edits, _) in enumerate(self.classes)}
+        missed = {c: np.ones(SAMPLES, bool) for c in samples}
+        self.walks: list[tuple[np.ndarray, dict[int, np.ndarray], np.ndarray, np.ndarray]] = []  # bits, places, keys, pieces
+        while missed:
+            places = {c: np.sort(random.integers(0, int(1.5 * self.classes[c][0]), SAMPLED_PLACES)) for c in missed}
+            bits = random.integers(0, 1 << 64, len(self.vocabulary) + 1, np.uint64, endpoint=False)
+            found = {c: walk_keys(flat, starts[self.classes[c][2]], bits, {c: places[c]}, self.factors)[c] for c in missed}
+            keys = np.concatenate(list(found.values()))
+            order = np.argsort(keys, kind="stable")
+            self.walks.append((bits, places, keys[order], np.concatenate([self.classes[c][2] for c in found])[order]))
+            sample_bits = random.integers(0, 1 << 64, SAMPLE_WORDS, np.uint64, endpoint=False)
+            for c in places:
+                rows = np.arange(SAMPLES) * samples[c][0].shape[1]
+                plain, edited = (walk_keys(side.reshape(-1), rows, sample_bits, {c: places[c]}, self.factors)[c] for side in samples[c])
+                missed[c] &= plain != edited
+                if missed[c].mean() <= 1 - TARGET_RECALL:
+                    del missed[c]
+
+    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Window starts and the pieces that share a key with them."""
         known = np.concatenate([[0], np.cumsum(words > 0)])
         fits = np.zeros((len(self.classes), len(words)), bool)
         for c, (least, edits, _) in enumerate(self.classes):
             if len(words) >= least:
                 fits[c, : len(words) - least + 1] = known[least:] - known[:-least] >= least - edits
-        found = set()
-        starts = np.flatnonzero(fits.any(axis=0))
+        found = [np.empty(0, np.int64)]
         padded = np.concatenate([words, np.zeros(self.padding, np.int32)])
-        every = list(range(len(self.classes)))
-        for low in range(0, len(starts), WINDOW_BLOCK):
-            block = starts[low : low + WINDOW_BLOCK]
-            for walk in range(WALKS):
-                for c, keys in self.keys(padded, block, walk, every).items():
-                    index = self.sorted_keys[walk]
-                    near = np.minimum(np.searchsorted(index, keys), len(index) - 1)
-                    for hit in np.flatnonzero((index[near] == keys) & fits[c, block]):
-                        found.update((int(block[hit]), n) for n in self.by_key[walk][int(keys[hit])])
-        return found
+        for bits, places, index, pieces in self.walks:
+            starts = np.flatnonzero(fits[list(places)].any(axis=0))
+            for low in range(0, len(starts), WINDOW_BLOCK):
+                block = starts[low : low + WINDOW_BLOCK]
+                for c, keys in walk_keys(padded, block, bits, places, self.factors).items():
+                    first = np.searchsorted(index, keys)
+                    hits = np.flatnonzero((index[np.minimum(first, len(index) - 1)] == keys) & fits[c, block])
+                    first, count = first[hits], np.searchsorted(index, keys[hits], "right") - first[hits]
+                    each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    found.append(np.repeat(block[hits], count) * len(self.pieces) + pieces[np.repeat(first, count) + each])
+        return np.divmod(np.unique(np.concatenate(found)), len(self.pieces))
 
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items in it, each with its closest passage."""
@@ -148,6 +188,30 @@ class ItemIndex:
                 group, size = [], 0
         return out + self.leaks_in(group)
 
+    def passage_near(self, n: int, text: np.ndarray, firsts: list[int]) -> tuple[int, int]:
+        """Distance and first word of the passage closest to an item, among those that start near one
+        of the ascending ``firsts``."""
+        item, most = self.items[n], allowed_edits(len(self.items[n]))
+        if n not in self.masks:
+            masks: dict[int, int] = defaultdict(int)
+            for place, word in enumerate(reversed(item)):
+                masks[word] |= 1 << place
+            self.masks[n] = dict(masks)
+        spans: list[list[int]] = []
+        for first in firsts:
+            low, high = max(0, first - most), first + len(item) + most
+            if spans and low <= spans[-1][1]:
+                spans[-1][1] = high
+            else:
+                spans.append([low, high])
+        best = (len(item), 0)
+        for low, high in spans:
+            distance, at = closest_passage(self.masks[n], len(item), text[low:high].tolist())
+            best = min(best, (distance, low + at))
+            if distance == 0:
+                break
+        return best
+
     def leaks_in(self, texts: list[np.ndarray]) -> list[list[dict]]:
         if not texts:
             return []
@@ -155,21 +219,19 @@ class ItemIndex:
         gap = np.zeros(max(edits for _, edits, _ in self.classes) + 1, np.int32)
         joined = np.concatenate([part for text in texts for part in (text, gap)])
         starts = np.cumsum([0] + [len(t) + len(gap) for t in texts])
-        best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        for at, n in sorted(self.candidates(joined)):
-            owner = int(np.searchsorted(starts, at, "right")) - 1
-            first = at - int(starts[owner])
-            known = best[owner].get(n)
-            if known and known[0] == 0:
-                continue
-            most = allowed_edits(len(self.items[n]))
-            distance = edits_at(self.items[n], texts[owner][first:], most)
-            if distance <= most and (known is None or distance < known[0]):
-                best[owner][n] = (distance, first)
-        return [
-            [{"item_id": self.ids[n], "distance": d, "item_words": len(self.items[n]), "first_word": first} for n, (d, first) in sorted(b.items())]
-            for b in best
-        ]
+        near = defaultdict(set)
+        windows, pieces = self.candidates(joined)
+        owners = np.searchsorted(starts, windows, "right") - 1
+        for owner, at, piece in zip(owners.tolist(), (windows - starts[owners]).tolist(), pieces.tolist(), strict=True):
+            n, first = self.pieces[piece]
+            near[owner, n].add(at - first)
+        out: list[list[dict]] = [[] for _ in texts]
+        for (owner, n), firsts in sorted(near.items()):
+            size = len(self.items[n])
+            distance, first = self.passage_near(n, texts[owner], sorted(firsts))
+            if distance <= allowed_edits(size):
+                out[owner].append({"item_id": self.ids[n], "distance": distance, "item_words": size, "first_word": first})
+        return out
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, list[str]]]]:

@@ -273,6 +273,41 @@ def test_leaked_items_are_found_after_edits(spark):
     assert sum(map(len, got)) >= 0.95 * sum(map(len, expected))
 
 
+@pytest.mark.parametrize("size", [8, 23, 60, 100, 200, 400, 800])
+def test_items_of_any_size_are_found_with_the_most_edits(size):
+    rng = random.Random(size)
+    pool = [f"word{i}" for i in range(3000)]
+    items = [(str(i), [rng.choice(pool) for _ in range(size)]) for i in range(100)]
+    texts = []
+    for _, words in items:
+        leaked = list(words)
+        for _ in range(size * 15 // 100):
+            at, kind = rng.randrange(len(leaked)), rng.randrange(3)
+            leaked[at : at + (kind != 0)] = [] if kind == 1 else [rng.choice(pool)]
+        around = [rng.choice(pool) for _ in range(100)]
+        texts.append(" ".join(around[:50] + leaked + around[50:]))
+    found = decontamination.ItemIndex(items).leaks(texts)
+    assert sum([leak["item_id"] for leak in leaks] == [i] for (i, _), leaks in zip(items, found, strict=True)) >= 95
+
+
+def test_closest_passage_against_all_passages():
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                row[j], before = min(before + (x != y), row[j] + 1, row[j - 1] + 1), row[j]
+        return row
+
+    rng = random.Random(4)
+    for _ in range(300):
+        item, text = ([rng.randrange(1, 5) for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        masks = {w: sum(1 << i for i, x in enumerate(reversed(item)) if x == w) for w in item}
+        expected = min((min(edits(item, text[first:])), first) for first in range(len(text)))
+        found = decontamination.closest_passage(masks, len(item), text)
+        assert found[0] == expected[0] and (found == expected or found[0] == len(item))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     names = ["token_ids", "decoded", "n_tokens", "spans", "licences", "sentence_ids", "leaks", "language", "class", "n", "component", "line", "site"]
     clash = docs_of(spark, ["a text of six words here", None]).select("*", *(F.lit(1).alias(n) for n in names))
