@@ -7,7 +7,9 @@ as edits add up along a walk.  The words at a few random places of the walk form
 a text that share a key with a piece of their size are candidates.  Independent walks are added until
 they find the share ``TARGET_RECALL`` of the pieces with the most edits; the exact edit distance of the
 whole item decides.  Windows with too few words of any item cannot be within the distance and start no
-walk.
+walk.  Items too short for edits are sought word for word.
+
+In scripts without spaces between words, each character counts as a word.
 """
 
 import re
@@ -26,7 +28,7 @@ from lakeprep.llm.common import temporary_name
 ship_with_functions(sys.modules[__name__])
 
 MAX_DISTANCE = 0.15  # edits of words, as a share of the item's words
-MIN_ITEM_WORDS = 8
+MIN_EDITED_WORDS = 8  # shorter items must stand unedited
 PIECE_WORDS = 12  # items of twice this size and more are sought by pieces
 TARGET_RECALL = 0.99  # share of the pieces with the most allowed edits that the walks find
 SAMPLES = 2000  # random sequences on which the recall is measured
@@ -37,7 +39,12 @@ BLOCK_CHARS = 8 << 20  # items sought in one pass over the texts
 GROUP_WORDS = 1 << 20
 WINDOW_BLOCK = 1 << 15
 
-WORD = re.compile(r"\w+")
+# Chinese characters, kana, Thai, Lao, Burmese and Khmer, with their vowel signs.
+UNSPACED = (
+    "\u3005-\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u17e0-\u17e9"
+)
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 LEAKS = "array<struct<item_id:string,distance:int,item_words:int,first_word:int>>"
 LEAKS_TYPE = pa.list_(pa.struct([("item_id", pa.string()), ("distance", pa.int32()), ("item_words", pa.int32()), ("first_word", pa.int32())]))
 
@@ -47,7 +54,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def allowed_edits(size: int) -> int:
-    return int(MAX_DISTANCE * size)
+    return int(MAX_DISTANCE * size) if size >= MIN_EDITED_WORDS else 0
 
 
 def pieces_of(size: int) -> list[tuple[int, int]]:
@@ -109,15 +116,53 @@ def edited_samples(random: np.random.Generator, size: int, edits: int) -> tuple[
     return plain, np.array(edited, np.int32)
 
 
+class ShortItems:
+    """Items sought word for word: the numbers of their beginnings, by length."""
+
+    def __init__(self, items: dict[int, list[int]], vocabulary: int):
+        self.width = vocabulary + 1
+        self.levels: list[tuple[np.ndarray, dict[int, list[int]]]] = []  # beginnings, items that end there
+        begun = dict.fromkeys(items, 0)
+        while begun:
+            size = len(self.levels)
+            longer = {n: start * self.width + items[n][size] for n, start in begun.items()}
+            codes = np.unique(np.array(list(longer.values()), np.int64))
+            numbers = dict(zip(longer, np.searchsorted(codes, list(longer.values())).tolist(), strict=True))
+            ends = defaultdict(list)
+            for n, number in numbers.items():
+                if len(items[n]) == size + 1:
+                    ends[number].append(n)
+            self.levels.append((codes, dict(ends)))
+            begun = {n: number for n, number in numbers.items() if len(items[n]) > size + 1}
+
+    def first_places(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first word of the first copy of each item in each text.  The texts begin at
+        ``starts``, and each ends with an unknown word."""
+        places, begun = np.flatnonzero(words), 0
+        for size, (codes, ends) in enumerate(self.levels):
+            wanted = begun * self.width + words[places + size].astype(np.int64)
+            numbers = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+            same = codes[numbers] == wanted
+            places, begun = places[same], numbers[same]
+            ended = np.isin(begun, list(ends))
+            owners = np.searchsorted(starts, places[ended], "right") - 1
+            _, first = np.unique(owners * len(codes) + begun[ended], return_index=True)
+            for owner, number, at in zip(owners[first].tolist(), begun[ended][first].tolist(), places[ended][first].tolist(), strict=True):
+                for n in ends[number]:
+                    yield owner, n, at - int(starts[owner])
+
+
 class ItemIndex:
-    """Keys of the pieces of benchmark items under all walks."""
+    """Keys of the pieces of benchmark items under all walks, and the items too short for edits."""
 
     def __init__(self, items: list[tuple[str | None, list[str]]], seed: int = 7):
         self.ids = [i for i, words in items]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, words in items for w in words}), 1)}
         self.items = [[self.vocabulary[w] for w in words] for _, words in items]
         self.masks: dict[int, dict[int, int]] = {}
-        pieces = sorted((size, n, first) for n, item in enumerate(self.items) for first, size in pieces_of(len(item)))
+        self.short = ShortItems({n: i for n, i in enumerate(self.items) if len(i) < MIN_EDITED_WORDS}, len(self.vocabulary))
+        long = [n for n, item in enumerate(self.items) if len(item) >= MIN_EDITED_WORDS]
+        pieces = sorted((size, n, first) for n in long for first, size in pieces_of(len(self.items[n])))
         self.pieces = [(n, first) for _, n, first in pieces]
         self.classes: list[tuple[int, int, list[int]]] = []  # smallest size, most edits, pieces
         for piece, (size, _, _) in enumerate(pieces):
@@ -126,8 +171,10 @@ class ItemIndex:
             least, _, members = self.classes[-1]
             members.append(piece)
             self.classes[-1] = (least, allowed_edits(size), members)
-        self.padding = 2 * max(least for least, _, _ in self.classes)
-        self.add_walks(np.random.default_rng(seed))
+        self.padding = 2 * max((least for least, _, _ in self.classes), default=0)
+        self.walks: list[tuple[np.ndarray, dict[int, np.ndarray], np.ndarray, np.ndarray]] = []  # bits, places, keys, pieces
+        if long:
+            self.add_walks(np.random.default_rng(seed))
 
     def add_walks(self, random: np.random.Generator) -> None:
         """Add walks until each size class finds ``TARGET_RECALL`` of random samples that have as many
@@ -138,7 +185,6 @@ class ItemIndex:
         starts = np.array([item_starts[n] + first for n, first in self.pieces])
         samples = {c: edited_samples(random, least, edits) for c, (least, edits, _) in enumerate(self.classes)}
         missed = {c: np.ones(SAMPLES, bool) for c in samples}
-        self.walks: list[tuple[np.ndarray, dict[int, np.ndarray], np.ndarray, np.ndarray]] = []  # bits, places, keys, pieces
         while missed:
             places = {c: np.sort(random.integers(0, int(1.5 * self.classes[c][0]), SAMPLED_PLACES)) for c in missed}
             bits = random.integers(0, 1 << 64, len(self.vocabulary) + 1, np.uint64, endpoint=False)
@@ -173,7 +219,7 @@ class ItemIndex:
                     first, count = first[hits], np.searchsorted(index, keys[hits], "right") - first[hits]
                     each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                     found.append(np.repeat(block[hits], count) * len(self.pieces) + pieces[np.repeat(first, count) + each])
-        return np.divmod(np.unique(np.concatenate(found)), len(self.pieces))
+        return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.pieces)))
 
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items in it, each with its closest passage."""
@@ -216,7 +262,7 @@ class ItemIndex:
         if not texts:
             return []
         # Unknown words between texts keep windows from reaching into the next one.
-        gap = np.zeros(max(edits for _, edits, _ in self.classes) + 1, np.int32)
+        gap = np.zeros(max((edits for _, edits, _ in self.classes), default=0) + 1, np.int32)
         joined = np.concatenate([part for text in texts for part in (text, gap)])
         starts = np.cumsum([0] + [len(t) + len(gap) for t in texts])
         near = defaultdict(set)
@@ -225,21 +271,22 @@ class ItemIndex:
         for owner, at, piece in zip(owners.tolist(), (windows - starts[owners]).tolist(), pieces.tolist(), strict=True):
             n, first = self.pieces[piece]
             near[owner, n].add(at - first)
+        best = {(owner, n): (0, first) for owner, n, first in self.short.first_places(joined, starts)}
+        best |= {(owner, n): self.passage_near(n, texts[owner], sorted(firsts)) for (owner, n), firsts in near.items()}
         out: list[list[dict]] = [[] for _ in texts]
-        for (owner, n), firsts in sorted(near.items()):
+        for (owner, n), (distance, first) in sorted(best.items()):
             size = len(self.items[n])
-            distance, first = self.passage_near(n, texts[owner], sorted(firsts))
             if distance <= allowed_edits(size):
                 out[owner].append({"item_id": self.ids[n], "distance": distance, "item_words": size, "first_word": first})
         return out
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, list[str]]]]:
-    """Items of at least ``MIN_ITEM_WORDS`` words, in blocks of bounded size."""
+    """Items with words, in blocks of bounded size."""
     block, size = [], 0
     for row in items.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
         words = words_of(row[1])
-        if len(words) >= MIN_ITEM_WORDS:
+        if words:
             block.append((row[0], words))
             size += len(row[1])
         if size >= BLOCK_CHARS:
@@ -262,8 +309,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     (item_id, distance, item_words, first_word), one entry an item, with its closest passage.
 
     Items go through the driver in blocks of bounded size, each of which is sought in all texts.
-    NULL and empty texts, and texts without leaks, get an empty array; items of fewer than
-    eight words are not sought.  Repeated rows are searched alike, and repeated items are reported
+    NULL and empty texts, and texts without leaks, get an empty array; items of fewer than eight
+    words are found only unedited, and items without words never.  Repeated rows are searched alike, and repeated items are reported
     each.  Other columns stay, and a column named ``leaks`` is replaced.  Without texts or items the
     result has no rows or no leaks.
     """

@@ -290,6 +290,31 @@ def test_items_of_any_size_are_found_with_the_most_edits(size):
     assert sum([leak["item_id"] for leak in leaks] == [i] for (i, _), leaks in zip(items, found, strict=True)) >= 95
 
 
+def test_short_items_and_scripts_without_spaces():
+    # Made-up benchmark questions.
+    items = ["What is the capital city of Australia?", "city of", "澳大利亚的首都是哪个城市？", "เมืองหลวงของออสเตรเลียคือเมืองใด", "首都"]
+    texts = [
+        "Quiz: what is the capital city of Australia? Of the city of Perth?",
+        "What is the capital town of Australia?",
+        "问题一：澳大利亚的首都是哪个城市？请回答。",
+        "问题一：澳大利亚的首都是哪座城市？请回答。",
+        "ถามว่าเมืองหลวงของออสเตรเลียคือเมืองใดครับ",
+        "city",
+        "of",
+    ]
+    index = decontamination.ItemIndex([(str(n), decontamination.words_of(item)) for n, item in enumerate(items)])
+    found = [[(leak["item_id"], leak["distance"], leak["first_word"]) for leak in leaks] for leaks in index.leaks(texts)]
+    assert found == [[("0", 0, 1), ("1", 0, 5)], [], [("2", 0, 3), ("4", 0, 8)], [("2", 1, 3), ("4", 0, 8)], [("3", 0, 6)], [], []]
+    only_short = decontamination.ItemIndex([("0", ["city", "of"])])
+    assert [len(leaks) for leaks in only_short.leaks(texts)] == [1, 0, 0, 0, 0, 0, 0]
+
+
+def test_short_items_are_sought_in_tables(spark):
+    items = spark.createDataFrame([(1, "What is the capital city of Australia?"), (2, "?"), (3, None)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, ["So: what is the capital city of Australia?", "none"]), items)
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in found.orderBy("doc_id").collect()] == [["1"], []]
+
+
 def test_closest_passage_against_all_passages():
     def edits(a, b):
         row = list(range(len(b) + 1))
