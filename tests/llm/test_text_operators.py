@@ -127,6 +127,48 @@ def test_checksums_and_context_decide_on_other_personal_data(spark):
     assert [[s["kind"] for s in row["spans"]] for row in found] == [["iban"], [], [], ["ssn"]]
 
 
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation{} either
+version {} of the License, or (at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+
+
+def test_published_licence_notices_plain_and_in_comments(spark):
+    gpl2, gpl3 = GNU.format("program", ";", "", ";", "2"), GNU.format("program", ":", "", ",", "3")
+    notices = {
+        gpl2: ["GPL-2.0-or-later"],
+        gpl3: ["GPL-3.0-or-later"],
+        f"{gpl2}\n\n{gpl3}": ["GPL-2.0-or-later", "GPL-3.0-or-later"],
+        GNU.format("library", ";", "Lesser ", ";", "2.1"): ["LGPL-2.1-or-later"],
+        MPL: ["MPL-2.0"],
+        BSD: ["BSD-2-Clause"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Apache-2.0)": ["GPL-2.0-or-later", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+    }
+    cases = []
+    for notice, expected in notices.items():
+        lines = notice.split("\n")
+        cases += [(notice, expected), ("/*\n" + "".join(f" * {line}\n" for line in lines) + " */\nint main() {}", expected)]
+        cases += [("import os\n" + "".join(f"{sign} {line}\n" for line in lines) + "run()", expected) for sign in ("#", "//", "--")]
+    cases += [("* a list\n* released under the MIT License\n* more", ["MIT"]), ("some text\n# released under the MIT License\n\nmore", ["MIT"])]
+    found = {r["doc_id"]: r["licences"] for r in licenses.scan_licences(docs_of(spark, [text for text, _ in cases])).collect()}
+    wrong = [(text, found[i]) for i, (text, expected) in enumerate(cases) if found[i] != expected]
+    assert not wrong
+
+
 def test_licences(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
