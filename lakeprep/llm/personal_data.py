@@ -5,7 +5,8 @@ payment cards, the mod-97 check for bank accounts, ranges for the rest) and word
 span, raise its score.  A confirmed span is kept when its score reaches ``MIN_SCORE``.
 
 The patterns are written so that every text is scanned in linear time: a match can only begin
-where a run of the characters it may hold begins, and quantifiers never give characters back.
+where a run of the characters it may hold begins, and quantifiers never give characters back or have
+a fixed count.
 """
 
 from collections.abc import Callable
@@ -53,6 +54,16 @@ class Kind:
     context: str
 
 
+#: Length of the account numbers of each country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items())
+
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|(?<=0))"
 
 KINDS = [
@@ -86,7 +97,7 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])",
         mod97_valid,
         0.9,
         "iban|account|bank|transfer",

@@ -127,6 +127,15 @@ def test_checksums_and_context_decide_on_other_personal_data(spark):
     assert [[s["kind"] for s in row["spans"]] for row in found] == [["iban"], [], [], ["ssn"]]
 
 
+def test_account_numbers_before_other_words_and_numbers(spark):
+    # Public example account numbers.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"IBAN {german} BIC COBADEFFXXX", f"{german} 12 {british} AND", f"{british} {german}", f"{german}1", "NO93 8601 1117 947 2024"]
+    found = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    got = [[s["value"] for s in row["spans"] if s["kind"] == "iban"] for row in found]
+    assert got == [[german], [german, british], [british, german], [], ["NO93 8601 1117 947"]]
+
+
 GNU = """This {} is free software{} you can redistribute it and/or modify
 it under the terms of the GNU {}General Public
 License as published by the Free Software Foundation{} either
