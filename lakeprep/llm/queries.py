@@ -5,7 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import decontamination, jaccard_join, language, licenses, line_dedup, personal_data, repetition, sentence_pieces, token_counts, warc
+from lakeprep.llm import (
+    decontamination,
+    fill_in_middle,
+    jaccard_join,
+    language,
+    licenses,
+    line_dedup,
+    pair_encoding,
+    personal_data,
+    repetition,
+    sentence_pieces,
+    token_counts,
+    warc,
+)
 from lakeprep.llm.common import read_table
 
 CONTEXT_TOKENS = 2048
@@ -109,3 +122,31 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: those linked by at least 85 % common runs of four words, directly or
     over others, share a component."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, min_percent=85)
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for learning to fill gaps, with digests of the moved and the restored text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    restored = fill_in_middle.restore_texts(fill_in_middle.move_middles(docs))
+    return restored.select(
+        "doc_id",
+        "moved.n",
+        "moved.form",
+        "moved.prefix_chars",
+        "moved.middle_chars",
+        F.sha2("moved.output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def pair_encoding_digests(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Token count, digest of the token ids and digest of the decoded text for each document."""
+    vocabulary = pair_encoding.read_vocabulary(vocabulary_path or vocabulary_file("word_bpe_49k.json"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = pair_encoding.decode_ids(pair_encoding.encode_texts(docs, vocabulary), vocabulary)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
