@@ -8,15 +8,16 @@ pointers from the end then give the tokens.  The time is linear in the length of
 """
 
 import json
-import os
 import re
 import sys
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ ship_with_functions(sys.modules[__name__])
 NEVER = 1 << 60
 SYMBOL_BITS = 10  # a symbol is one of 256 bytes, inside a word or at its end
 TOKEN_BITS = 24
+ASCII = bytes(range(0x20, 0x7F))
+MARK = "\x00"  # stands between texts that go to the library together
 CACHED_PIECES = 400_000  # distinct pieces remembered by a task; beyond that the memory starts anew
 CACHED_PIECE_BYTES = 64  # longer pieces are encoded again when they recur
 
@@ -159,18 +162,34 @@ class PairEncoder:
         from tokenizers import Tokenizer
 
         parts = vocabulary.automaton
-        self.steps = dict(zip(parts.keys.tolist(), parts.targets.tolist(), strict=True))
-        self.size, self.shorter, self.token, self.next_token = (a.tolist() for a in parts[2:])
+        size, shorter, token, next_token = (a.tolist() for a in parts[2:])
         self.left, self.right, self.singles = vocabulary.left.tolist(), vocabulary.right.tolist(), vocabulary.singles
+        # What a place in the automaton offers stands together, for speed: the tokens that end there as a
+        # chain of (size, token, fits, next shorter), with ``fits`` by the token before.
+        by_size = np.argsort(parts.size, kind="stable").tolist()
+        ending: list = [None] * len(size)
+        self.places: list = [None] * len(size)
+        for state in by_size:
+            below = ending[next_token[state]] if state else None
+            ending[state] = (size[state], token[state], {}, below) if token[state] >= 0 else below
+            self.places[state] = (state << SYMBOL_BITS, size[state], ending[state], below, self.places[shorter[state]] if state else None)
+        self.steps = dict(zip(parts.keys.tolist(), map(self.places.__getitem__, parts.targets.tolist()), strict=True))
+        self.fits = [found[2] for found in ending if found]
         pairs = zip(self.left[self.singles :], self.right[self.singles :], strict=True)
         self.joined = {a << TOKEN_BITS | b: made for made, (a, b) in enumerate(pairs, self.singles)}
         self.symbols = vocabulary.symbols
         self.packed = [i.to_bytes(4, "little") for i in vocabulary.ids.tolist()]
         library = Tokenizer.from_str(vocabulary.spec)
         self.normalize, self.cut_words = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self.mark = self.cut_words(MARK)[0][0]
+        # Printable ASCII text is cut here by the vocabulary's own pattern, which spares most calls of the library.
+        splits = [s["pattern"]["Regex"] for s in json.loads(vocabulary.spec)["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"]
+        self.find_words = regex.compile(splits[0]).findall
+        self.lower = bytes.maketrans(ASCII, b"".join(self.normalize(chr(c)).encode() for c in ASCII))
+        if len(splits) != 1 or [w for c in ASCII[1:] for w, _ in self.cut_words(chr(c))] != [*ASCII[1:].decode()]:
+            raise ValueError("ASCII text must be cut by one pattern and stand for itself")
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in json.loads(vocabulary.spec)["added_tokens"]}
-        self.find_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.fits: dict[int, bool] = {}
+        self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words: dict[str, bytes] = {}
         self.pieces: dict[bytes, bytes] = {}
 
@@ -191,73 +210,109 @@ class PairEncoder:
             else:
                 until, right = right + 1, self.left[right]
 
-    def tokens_of(self, symbols: list[int]) -> list[int]:
-        """The tokens of one word, numbered by age."""
-        steps, size, shorter, token, next_token, fits = self.steps, self.size, self.shorter, self.token, self.next_token, self.fits
-        last, start = [-1], [0]  # of each prefix: its last token, and where that begins
-        state = length = 0
-        for end, symbol in enumerate(symbols, 1):
-            while (target := steps.get(state << SYMBOL_BITS | symbol)) is None:
-                state = shorter[state]
-                length = size[state]
-            state, length = target, length + 1
-            found = state if length == size[state] and token[state] >= 0 else next_token[state]
-            while begin := end - size[found]:
-                pair = last[begin] << TOKEN_BITS | token[found]
-                fit = fits.get(pair)
-                if fit is None:
-                    fit = fits[pair] = self.fit(last[begin], token[found])
-                if fit:
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its packed ids.  The words are taken in order, so that one goes on from the
+        prefix that it shares with the word before it."""
+        steps, find = self.steps, self.symbols.__getitem__
+        before: list[int] = []
+        last, start, places, lengths = [-1], [0], [self.places[0]], [0]  # of each prefix: last token, where it begins, place in the automaton
+        for word in sorted(words):
+            symbols = list(map(find, word))
+            symbols[-1] += 256
+            shared = 0
+            for old, new in zip(before, symbols):
+                if old != new:
                     break
-                found = next_token[found]
-            last.append(token[found])
-            start.append(begin)
-        out, at = [], len(symbols)
-        while at:
-            out.append(last[at])
-            at = start[at]
-        return out[::-1]
-
-    def encode_word(self, word: str) -> bytes:
-        symbols = [self.symbols[c] for c in word]
-        symbols[-1] += 256
-        return b"".join(map(self.packed.__getitem__, self.tokens_of(symbols)))
-
-    def encode_plain(self, text: str) -> bytes:
-        out = []
-        for word, _ in self.cut_words(self.normalize(text)) if text else ():
-            known = self.words.get(word)
-            if known is None:
-                known = self.encode_word(word)
-                if len(word) <= CACHED_PIECE_BYTES:
-                    self.words[word] = known
-            out.append(known)
-        return b"".join(out)
-
-    def encode_piece(self, piece: bytes) -> bytes:
-        """Packed ids of a text without white space; the strings of special tokens stand for these."""
-        text = piece.decode()
-        out, at = [], 0
-        for found in self.find_special.finditer(text):
-            out += [self.encode_plain(text[at : found.start()]), self.special[found[0]]]
-            at = found.end()
-        return b"".join([*out, self.encode_plain(text[at:])])
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        known, out = self.pieces, []
-        if max(len(known), len(self.words), len(self.fits)) > CACHED_PIECES:
-            known.clear()
-            self.words.clear()
-            self.fits.clear()
-        for piece in text.encode().split() if text else ():
-            packed = known.get(piece)
-            if packed is None:
-                packed = self.encode_piece(piece)
-                if len(piece) <= CACHED_PIECE_BYTES:
-                    known[piece] = packed
-            out.append(packed)
-        return b"".join(out)
+                shared += 1
+            for prefixes in (last, start, places, lengths):
+                del prefixes[shared + 1 :]
+            before, place, length = symbols, places[shared], lengths[shared]
+            for end, symbol in enumerate(symbols[shared:], shared + 1):
+                while (target := steps.get(place[0] | symbol)) is None:
+                    place = place[4]
+                    length = place[1]
+                place, length = target, length + 1
+                _, longest, found, below, _ = place
+                if length < longest:
+                    found = below
+                while True:
+                    size, token, fits, below = found
+                    begin = end - size
+                    if not begin:
+                        break
+                    left = last[begin]
+                    fit = fits.get(left)
+                    if fit is None:
+                        fit = fits[left] = self.fit(left, token)
+                    if fit:
+                        break
+                    found = below
+                last.append(token)
+                start.append(begin)
+                places.append(place)
+                lengths.append(length)
+            out, at = [], len(symbols)
+            while at:
+                out.append(self.packed[last[at]])
+                at = start[at]
+            yield word, b"".join(reversed(out))
+
+    def words_of(self, texts: list[str]) -> Iterator[list[str]]:
+        """The words of each text, as the library cuts them; all texts go to it at once."""
+        own: list[str] = []
+        for word, _ in self.cut_words(self.normalize(f" {MARK} ".join(texts))):
+            if word == self.mark:
+                yield own
+                own = []
+            else:
+                own.append(word)
+        yield own
+
+    def cut_texts(self, texts: set[str]) -> dict[str, list[str]]:
+        """The words of each text."""
+        # The mark between texts can't stand in one: there it is a word among others.
+        plain = [t for t in texts if MARK not in t]
+        together = dict(zip(plain, self.words_of(plain), strict=True)) if plain else {}
+        return together | {t: [w for w, _ in self.cut_words(self.normalize(t))] for t in texts if MARK in t}
+
+    def encode_pieces(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of texts without white space."""
+        cut: dict[bytes, list[str]] = {}
+        mixed: dict[bytes, list[str]] = {}
+        for piece in pieces:
+            text = piece.decode()
+            parts = self.find_special.split(text)
+            if len(parts) == 1 and piece.isascii() and text.isprintable():
+                cut[piece] = self.find_words(piece.translate(self.lower).decode())
+            else:
+                mixed[piece] = parts
+        words_in = self.cut_texts({t for parts in mixed.values() for t in parts[::2]})
+        known = self.words
+        words = {w for own in (*cut.values(), *words_in.values()) for w in own}
+        known.update(self.encode_words(words - known.keys()))
+        ids = {piece: b"".join([known[w] for w in own]) for piece, own in cut.items()}
+        for piece, parts in mixed.items():
+            # Every other part is the string of a special token.
+            ids[piece] = b"".join([self.special[t] if i % 2 else b"".join([known[w] for w in words_in[t]]) for i, t in enumerate(parts)])
+        for word in words:
+            if len(word) > CACHED_PIECE_BYTES:
+                del known[word]
+        return ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
+        known = self.pieces
+        if max(len(known), len(self.words)) > CACHED_PIECES:
+            for memory in (known, self.words, *self.fits):
+                memory.clear()
+        cut = [t.encode().split() if t else [] for t in texts]
+        fresh = set().union(*cut) - known.keys()
+        known.update(self.encode_pieces(fresh))
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        for piece in fresh:
+            if len(piece) > CACHED_PIECE_BYTES:
+                del known[piece]
+        return out
 
 
 def encoder(vocabulary: Vocabulary) -> Callable:
@@ -265,10 +320,9 @@ def encoder(vocabulary: Vocabulary) -> Callable:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         codec = PairEncoder(vocabulary)
         for texts in slices(batches):
-            packed = [codec.encode(t.as_py()) for t in texts]
+            packed = codec.encode(texts.to_pylist())
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
@@ -278,14 +332,17 @@ def encoder(vocabulary: Vocabulary) -> Callable:
 def decoder(spec: str) -> Callable:
     """Column function: token ids to text, special tokens included; NULL stays NULL."""
     content = json.loads(spec)
-    tokens = {i: t for t, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    tokens = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+    by_id = {i: t for t, i in tokens.items()}
+    listed = [by_id.get(i) for i in range(max(by_id) + 1)]
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in slices(batches):
-            # The library leaves out ids that no token has.
-            texts = [None if ids is None else " ".join([tokens[i] for i in ids if i in tokens]) for ids in lists.to_pylist()]
-            yield pa.array(texts, pa.string())
+        table = pa.array(listed, pa.string())
+        for ids in slices(batches):
+            lengths = ids.value_lengths().fill_null(0).to_numpy()
+            texts = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), table.take(ids.flatten()))
+            yield pc.if_else(ids.is_valid(), pc.binary_join(texts, " "), None)
 
     return decode
 
