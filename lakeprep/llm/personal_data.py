@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 MIN_SCORE = 0.5
+BLOCK_SPANS = 256
 
 
 def digits(value: Column) -> Column:
@@ -97,7 +98,8 @@ KINDS = [
     ),
     Kind(
         "iban",
-        rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])",
+        # The look ahead spares most words the list of countries.
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})(?![A-Za-z0-9])",
         mod97_valid,
         0.9,
         "iban|account|bank|transfer",
@@ -141,9 +143,19 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
             F.when(piece["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"),
         )
 
-    nothing = "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(nothing).alias("spans"))
-    found = F.aggregate(pieces, start, add, lambda state: state["spans"])
+    def in_blocks(pieces: Column) -> Column:
+        # Adding to an array copies it, so spans are gathered in blocks and the blocks joined at the end.
+        def add_block(blocks: Column, number: Column) -> Column:
+            block = F.slice(pieces, number * BLOCK_SPANS + 1, F.lit(BLOCK_SPANS))
+            return F.concat(blocks, F.array(F.aggregate(block, F.struct(F.element_at(blocks, -1)["at"].alias("at"), nothing.alias("spans")), add)))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK_SPANS).cast("int"))
+        blocks = F.aggregate(numbers, F.array(F.struct(F.lit(0).alias("at"), nothing.alias("spans"))), add_block)
+        return F.flatten(F.transform(blocks, lambda b: b["spans"]))
+
+    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>")
+    # As the element of an array, the pieces are worked out once for all blocks.
+    found = F.flatten(F.transform(F.array(pieces), in_blocks))
     always = kind.name in BASE_KINDS
     return F.filter(found, lambda s: kind.confirm(s["value"]) & (F.lit(always) | (s["score"] >= MIN_SCORE)))
 
