@@ -127,14 +127,27 @@ def sentences(text: Column) -> Column:
     return F.transform(F.split(plain, "\u0001"), lambda s: F.regexp_replace(F.trim(s), NOTICE_START, "under "))
 
 
-def licences_in(sequence: Column) -> Column:
-    """Licences whose rule fits the identifiers, which stand between spaces in ``sequence``."""
+def follows(ids: Column, needed: list[str]) -> Column:
+    """Whether ``needed`` stand in ``ids`` in this order, with anything between them."""
+    if len(needed) == 1:
+        return F.array_contains(ids, needed[0])
+
+    def step(found: Column, own: Column) -> Column:
+        awaited = F.element_at(F.array(*map(F.lit, [*needed, ""])), found + 1)
+        return found + (own == awaited).cast("int")
+
+    return F.aggregate(ids, F.lit(0), step) == len(needed)
+
+
+def licences_in(ids: Column) -> Column:
+    """Licences whose rule fits the sentence identifiers ``ids``."""
     groups: dict[str, Column] = {}
     for licence, needed in RULES:
-        fits = sequence.rlike(" " + r" (?:\S+ )*?".join(f"\\Q{i}\\E" for i in needed) + " ")
+        fits = follows(ids, needed)
         before = groups.get(needed[0])
         groups[needed[0]] = F.when(fits, F.lit(licence)) if before is None else before.when(fits, F.lit(licence))
-    return F.array_distinct(F.array_compact(F.array(*groups.values())))
+    found = F.array_distinct(F.array_compact(F.array(*groups.values())))
+    return F.when(F.size(ids) > 0, found).otherwise(F.array().cast("array<string>"))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -149,4 +162,4 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     ids = F.create_map(*(F.lit(x) for pair in table.items() for x in pair))
     known = F.filter(sentences(F.coalesce(F.col(text), F.lit(""))), lambda s: s.isin(list(table)))
     found = docs.withColumn("sentence_ids", F.transform(known, lambda s: ids[s]))
-    return found.withColumn("licences", licences_in(F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))))
+    return found.withColumn("licences", licences_in(F.col("sentence_ids")))
