@@ -64,3 +64,18 @@ def resent_content(df: DataFrame, content: Sequence[str], carrier: str = "drop_i
         )
         .filter(F.col("n_drops") >= 2)
     )
+
+
+def merge_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], merged: Sequence[str], latest: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: each of the columns ``merged`` from the newest version where it is not NULL,
+    the columns ``latest`` from the newest version, and ``filled``, the merged columns that version lacks.
+
+    Versions are compared by the columns ``order``, the greatest being the newest, NULL the oldest.  All
+    columns come from one aggregation that runs before the shuffle too, so a key with very many versions
+    sends one row a task.
+    """
+    version = F.struct(*order)
+    newest = F.max_by(F.struct(*[F.col(c).isNull().alias(f"no_{c}") for c in merged], *latest), version).alias("__newest")
+    found = df.groupBy(*keys).agg(newest, *[F.max_by(c, F.when(F.col(c).isNotNull(), version)).alias(c) for c in merged])
+    filled = F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & F.col(f"__newest.no_{c}"), F.lit(c)) for c in merged]))
+    return found.select(*keys, *merged, *[F.col(f"__newest.{c}").alias(c) for c in latest], filled.alias("filled"))

@@ -308,3 +308,35 @@ def snapshot_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], compar
         F.col("n.drop_id").alias("new_drop_id"),
         F.col("n.line_no").alias("new_line_no"),
     )
+
+
+def landing_ranks(rows: DataFrame, drops: DataFrame) -> DataFrame:
+    """``drop_id`` and ``landing``, the place in landing order from 1, of each drop that has rows; those
+    missing from ``drops`` come last.  The table has one row per drop."""
+    seen = rows.select("drop_id").distinct().join(drops.select("drop_id", "landed_at"), "drop_id", "left")
+    order = Window.orderBy(F.col("landed_at").asc_nulls_last(), "drop_id")
+    return seen.select("drop_id", F.row_number().over(order).cast("long").alias("landing"))
+
+
+def snapshot_changes_by_drop(rows: DataFrame, drops: DataFrame, key: str, ts: str) -> DataFrame:
+    """What each drop changed in the latest-per-``key`` snapshot, drops taken in landing order.
+
+    One row per drop and key (NULL keys form one) whose current row is new: that row, ``change``
+    ('insert' for a new key, else 'update'), and the row it replaced as ``old_drop_id`` and ``old_line_no``.
+
+    A drop's rows are first reduced to its best one per key, before the shuffle too.  A best row is a change
+    if it is newer than all from earlier drops; that running maximum is carried over partition borders, so
+    no task holds more than a partition however many drops bring one key (see :func:`running_max_before`).
+    """
+    order = [F.col(ts).desc_nulls_last(), F.col("drop_id").desc(), F.col("line_no").desc()]
+    best = latest_per_key(rows, [key, "drop_id"], order).join(landing_ranks(rows, drops), "drop_id")
+    # Versions as numbers that compare alike; an unreadable time is older than any.
+    version = F.struct(F.coalesce(F.unix_micros(ts), F.lit(-(2**63))).alias("ts"), F.col("drop_id").alias("drop"), F.col("line_no").alias("line"))
+    named = best.withColumn("__key", F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))).withColumn("__version", version)
+    seen = running_max_before(named, "__key", "landing", "__version", "__before")
+    return seen.where(F.col("__before").isNull() | (F.col("__version") > F.col("__before"))).select(
+        *rows.columns,
+        F.when(F.col("__before").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+        F.col("__before.drop").alias("old_drop_id"),
+        F.col("__before.line").alias("old_line_no"),
+    )

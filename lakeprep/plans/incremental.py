@@ -79,7 +79,8 @@ def _land_pending(rows: DataFrame, pending: list[int], landing_dir: str) -> str:
     work reads only its own drops (partition pruning) instead of scanning all rows."""
     spark = rows.sparkSession
     ids = spark.createDataFrame([(d,) for d in pending], "drop_id bigint")
-    rows.join(ids, "drop_id", "left_semi").write.partitionBy("drop_id").parquet(landing_dir)
+    # Rows of a drop go together, or each task would write a file for every drop it meets.
+    rows.join(ids, "drop_id", "left_semi").hint("rebalance", "drop_id").write.partitionBy("drop_id").parquet(landing_dir)
     return landing_dir
 
 

@@ -131,6 +131,24 @@ WHERE o.drop_id IS NULL
       IS DISTINCT FROM (o.id, o.name, o.email, o.phone, o.address, o.age, o.create_date, o.update_date)
 """
 
+# The state after each drop, ranked anew for every drop of an id.
+SNAPSHOT_CHANGE_FEED_SQL = f"""
+WITH d AS (
+  SELECT drop_id, row_number() OVER (ORDER BY landed_at NULLS LAST, drop_id) AS landing
+  FROM (SELECT DISTINCT drop_id FROM user_records) LEFT JOIN load_drops USING (drop_id)),
+r AS (SELECT DISTINCT u.*, {_TS} AS ts, landing FROM user_records u JOIN d USING (drop_id)),
+s AS (
+  SELECT r.*, n.landing AS state FROM (SELECT DISTINCT id, landing FROM r) n
+  JOIN r ON r.id IS NOT DISTINCT FROM n.id AND r.landing <= n.landing
+  QUALIFY row_number() OVER (PARTITION BY n.id, n.landing ORDER BY ts DESC NULLS LAST, drop_id DESC, line_no DESC) = 1),
+c AS (
+  SELECT *, lag(drop_id) OVER w AS old_drop_id, lag(line_no) OVER w AS old_line_no
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY state))
+SELECT drop_id, line_no, CASE WHEN old_drop_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       id, name, email, phone, address, age, create_date, update_date, old_drop_id, old_line_no
+FROM c WHERE (drop_id, line_no) IS DISTINCT FROM (old_drop_id, old_line_no)
+"""
+
 NEWEST_FIRST_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_TS} DESC NULLS LAST, drop_id DESC, line_no DESC) AS position,
        {USER_COLUMNS_SQL}
@@ -248,3 +266,18 @@ def preview_newest(spark: SparkSession, lake_dir: str, n: int = 20) -> DataFrame
     """The ``n`` newest user rows as a small numbered table."""
     rows = with_version_ts(user_records(spark, lake_dir))
     return ordering.preview(rows, newest_first_order(), n).select("position", *USER_COLUMNS)
+
+
+def snapshot_change_feed(spark: SparkSession, lake_dir: str, destination: str | None = None) -> DataFrame:
+    """What each drop changed in the latest-per-user snapshot, for copies that follow drop by drop.
+
+    The changes are written to ``destination``, a folder per drop, and read back: a reader that filters on
+    ``drop_id`` opens the files of these drops only.
+    """
+    rows = with_version_ts(user_records(spark, lake_dir))
+    changes = history.snapshot_changes_by_drop(rows, load_drops(spark, lake_dir), KEY, VERSION_TS).drop(VERSION_TS)
+    destination = destination or new_work_dir(spark, "users-changes")
+    # Rows of a drop go together, or each task would write a file for every drop; a very large drop is split.
+    write_parquet(changes.hint("rebalance", "drop_id"), destination, partition_by=["drop_id"])
+    stored = spark.read.parquet(destination).withColumn("drop_id", F.col("drop_id").cast("long"))
+    return stored.select("drop_id", "line_no", "change", *DATA_COLUMNS, "old_drop_id", "old_line_no")

@@ -5,10 +5,10 @@ import os
 import numpy as np
 import pytest
 
-from lakeprep.plans import incremental, quality, snapshots, type_mappings, user_versions
+from lakeprep.plans import incremental, quality, snapshots, type_mappings, user_identities, user_versions
 from tests.compare import assert_same, duck
 
-MODULES = [user_versions, quality, type_mappings, snapshots, incremental]
+MODULES = [user_versions, user_identities, quality, type_mappings, snapshots, incremental]
 PAIRS = sorted(
     (module.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for module in MODULES
@@ -26,18 +26,26 @@ def lake(name):
 def test_job_matches_sql_sf001(spark, module_name, job):
     module = BY_NAME[module_name]
     folder = lake("sf0.01")
+    if job == "publish_named_table":  # it refuses to replace a table that another test left
+        spark.sql(f"DROP TABLE IF EXISTS {snapshots.USERS_RAW_TABLE}")
     assert_same(getattr(module, job)(spark, folder), duck(folder), getattr(module, job.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize(
     "job",
-    ["latest_per_key", "superseded_versions", "version_history", "changed_columns", "late_versions", "snapshot_diff", "newest_first"],
+    ["latest_per_key", "superseded_versions", "version_history", "changed_columns", "late_versions", "snapshot_diff", "newest_first", "snapshot_change_feed"],
 )
 def test_versioned_jobs_on_odd_tables(spark, job):
     folder = lake("odd")
     assert_same(getattr(user_versions, job)(spark, folder), duck(folder), getattr(user_versions, job.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("job", ["recover_missing_ids", "merged_user_profile"])
+def test_identity_jobs_on_odd_tables(spark, job):
+    folder = lake("odd")
+    assert_same(getattr(user_identities, job)(spark, folder), duck(folder), getattr(user_identities, job.upper() + "_SQL"))
+
+
 def test_every_sql_statement_has_its_job():
     assert len(PAIRS) >= 30
 
