@@ -18,7 +18,7 @@ from lakeprep.operators.records import DATA_COLUMNS, KEY, LINEAGE_COLUMNS, USER_
 from lakeprep.plans.snapshots import USERS_TABLE, build_typed_snapshot, publish
 from lakeprep.plans.type_mappings import users_mapping
 from lakeprep.session import new_work_dir
-from lakeprep.sources import csv_text
+from lakeprep.sources import csv_ranges, csv_text
 from lakeprep.sources.io import read_csv, read_table, write_parquet
 
 BRONZE_COLUMNS = ["file_id", "record_no", *DATA_COLUMNS]
@@ -100,6 +100,15 @@ def convert_csv_folder(
     return write_checked(rows, destination, mode)
 
 
+def convert_large_csv(spark: SparkSession, source: str, destination: str, mode: str = "errorifexists") -> DataFrame:
+    """Convert one large CSV file into all-string Parquet with all tasks at once.
+
+    Quoted values may hold line breaks.  Each record carries ``record_no``, its place in the file from 1 after
+    the header, for tracing errors (see :mod:`lakeprep.sources.csv_ranges`).
+    """
+    return write_checked(csv_ranges.read_large_csv(spark, source), destination, mode)
+
+
 def snapshot_from_csv_folder(
     spark: SparkSession,
     source: str,
