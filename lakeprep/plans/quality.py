@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.readers import read_int
-from lakeprep.operators import monitoring, profiling
+from lakeprep.functions.readers import read_int, read_timestamp, utc_instant
+from lakeprep.operators import drift, monitoring, profiling
 from lakeprep.operators.records import DATA_COLUMNS, KEY
 from lakeprep.plans.sql_text import read_int as sql_read_int
 from lakeprep.plans.sql_text import read_ts
 from lakeprep.plans.user_versions import load_drops, user_records
+from lakeprep.session import new_work_dir
+from lakeprep.sources.io import write_parquet
 
 HOT_KEYS_SQL = """
 WITH c AS (SELECT id, count(*) AS n_rows FROM user_records WHERE id IS NOT NULL GROUP BY id)
@@ -210,3 +212,24 @@ def drop_quality_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One health line per drop: rows, full repeats, bad keys and unreadable update times
     next to the manifest's landing time, source and declared count."""
     return monitoring.drop_health(user_records(spark, lake_dir), load_drops(spark, lake_dir), KEY, "update_date")
+
+
+def drop_drift(spark: SparkSession, lake_dir: str, destination: str | None = None) -> DataFrame:
+    """How far the values of each drop stray from those of all earlier drops.
+
+    Compared are ages, creation times and the delay from a row's update to its landing.  A small summary per
+    drop and measure is written to ``destination``, and only these summaries are compared, so a new drop
+    needs no old rows.
+    """
+    drops = load_drops(spark, lake_dir)
+    landed = drops.select("drop_id", F.unix_micros(utc_instant(drops, "landed_at")).alias("landed"))
+    measures = {
+        "age": read_int("age"),
+        "create_date": F.unix_micros(read_timestamp("create_date")),
+        "delay": F.col("landed") - F.unix_micros(read_timestamp("update_date")),
+    }
+    summaries = drift.value_summaries(user_records(spark, lake_dir).join(landed, "drop_id"), "drop_id", measures)
+    destination = destination or new_work_dir(spark, "drop-summaries")
+    write_parquet(summaries.join(landed, "drop_id"), destination)
+    compared = drift.drift_from_earlier(spark.read.parquet(destination), ["landed", "drop_id"])
+    return compared.select("drop_id", "measure", "n_values", "n_before", "distance")
