@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.readers import read_int, read_timestamp, utc_instant
-from lakeprep.operators import drift, monitoring, profiling
+from lakeprep.operators import dependencies, drift, monitoring, profiling
 from lakeprep.operators.records import DATA_COLUMNS, KEY
 from lakeprep.plans.sql_text import read_int as sql_read_int
 from lakeprep.plans.sql_text import read_ts
@@ -233,3 +233,9 @@ def drop_drift(spark: SparkSession, lake_dir: str, destination: str | None = Non
     write_parquet(summaries.join(landed, "drop_id"), destination)
     compared = drift.drift_from_earlier(spark.read.parquet(destination), ["landed", "drop_id"])
     return compared.select("drop_id", "measure", "n_values", "n_before", "distance")
+
+
+def column_dependencies(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """User columns that nearly determine others, for choosing keys and finding contradictory records."""
+    rows = user_records(spark, lake_dir).dropDuplicates(["drop_id", "line_no"])
+    return dependencies.column_dependencies(rows, [c for c in DATA_COLUMNS if c != "update_date"])
