@@ -40,7 +40,7 @@ def test_versioned_jobs_on_odd_tables(spark, job):
     assert_same(getattr(user_versions, job)(spark, folder), duck(folder), getattr(user_versions, job.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("job", ["recover_missing_ids", "merged_user_profile"])
+@pytest.mark.parametrize("job", ["recover_missing_ids", "merged_user_profile", "silver_users"])
 def test_identity_jobs_on_odd_tables(spark, job):
     folder = lake("odd")
     assert_same(getattr(user_identities, job)(spark, folder), duck(folder), getattr(user_identities, job.upper() + "_SQL"))
