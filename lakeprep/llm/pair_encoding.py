@@ -32,7 +32,7 @@ SYMBOL_BITS = 10  # a symbol is one of 256 bytes, inside a word or at its end
 TOKEN_BITS = 24
 ASCII = bytes(range(0x20, 0x7F))
 MARK = "\x00"  # stands between texts that go to the library together
-CACHED_PIECES = 400_000  # distinct pieces remembered by a task; beyond that the memory starts anew
+CACHED_PIECES = 600_000  # distinct pieces remembered by a task; beyond that the memory starts anew
 CACHED_PIECE_BYTES = 64  # longer pieces are encoded again when they recur
 
 
@@ -186,8 +186,9 @@ class PairEncoder:
         splits = [s["pattern"]["Regex"] for s in json.loads(vocabulary.spec)["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"]
         self.find_words = regex.compile(splits[0]).findall
         self.lower = bytes.maketrans(ASCII, b"".join(self.normalize(chr(c)).encode() for c in ASCII))
-        if len(splits) != 1 or [w for c in ASCII[1:] for w, _ in self.cut_words(chr(c))] != [*ASCII[1:].decode()]:
-            raise ValueError("ASCII text must be cut by one pattern and stand for itself")
+        letters = bytes(c for c in ASCII if chr(c).isalpha()).translate(self.lower).decode()
+        if len(splits) != 1 or self.find_words(letters) != [letters] or [w for c in ASCII[1:] for w, _ in self.cut_words(chr(c))] != [*ASCII[1:].decode()]:
+            raise ValueError("ASCII text must be cut by one pattern, letters form words, and characters stand for themselves")
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in json.loads(vocabulary.spec)["added_tokens"]}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words: dict[str, bytes] = {}
@@ -213,7 +214,7 @@ class PairEncoder:
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its packed ids.  The words are taken in order, so that one goes on from the
         prefix that it shares with the word before it."""
-        steps, find = self.steps, self.symbols.__getitem__
+        step, find, packed = self.steps.get, self.symbols.__getitem__, self.packed
         before: list[int] = []
         last, start, places, lengths = [-1], [0], [self.places[0]], [0]  # of each prefix: last token, where it begins, place in the automaton
         for word in sorted(words):
@@ -228,7 +229,7 @@ class PairEncoder:
                 del prefixes[shared + 1 :]
             before, place, length = symbols, places[shared], lengths[shared]
             for end, symbol in enumerate(symbols[shared:], shared + 1):
-                while (target := steps.get(place[0] | symbol)) is None:
+                while (target := step(place[0] | symbol)) is None:
                     place = place[4]
                     length = place[1]
                 place, length = target, length + 1
@@ -253,7 +254,7 @@ class PairEncoder:
                 lengths.append(length)
             out, at = [], len(symbols)
             while at:
-                out.append(self.packed[last[at]])
+                out.append(packed[last[at]])
                 at = start[at]
             yield word, b"".join(reversed(out))
 
@@ -277,9 +278,11 @@ class PairEncoder:
 
     def encode_pieces(self, pieces: set[bytes]) -> dict[bytes, bytes]:
         """Packed ids of texts without white space."""
+        # Letters alone are one word.
+        single = {piece: piece.translate(self.lower).decode() for piece in pieces if piece.isalpha()}
         cut: dict[bytes, list[str]] = {}
         mixed: dict[bytes, list[str]] = {}
-        for piece in pieces:
+        for piece in pieces - single.keys():
             text = piece.decode()
             parts = self.find_special.split(text)
             if len(parts) == 1 and piece.isascii() and text.isprintable():
@@ -288,9 +291,10 @@ class PairEncoder:
                 mixed[piece] = parts
         words_in = self.cut_texts({t for parts in mixed.values() for t in parts[::2]})
         known = self.words
-        words = {w for own in (*cut.values(), *words_in.values()) for w in own}
+        words = {w for own in (*cut.values(), *words_in.values()) for w in own}.union(single.values())
         known.update(self.encode_words(words - known.keys()))
-        ids = {piece: b"".join([known[w] for w in own]) for piece, own in cut.items()}
+        ids = {piece: known[word] for piece, word in single.items()}
+        ids |= {piece: b"".join([known[w] for w in own]) for piece, own in cut.items()}
         for piece, parts in mixed.items():
             # Every other part is the string of a special token.
             ids[piece] = b"".join([self.special[t] if i % 2 else b"".join([known[w] for w in words_in[t]]) for i, t in enumerate(parts)])
