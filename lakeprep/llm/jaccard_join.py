@@ -9,9 +9,12 @@ each, in any common order; with rare shingles first, few others do.  The join go
    under the shingles of their prefix.
 3. Lists of several groups are expanded to their classes.  In each list every class is compared
    with one leader, which already connects most copies of a text, however many there are.
-4. Classes that share a list but are not connected yet are compared in pairs.
+4. Classes that share a list but are not connected yet are compared in pairs.  The smaller set of a
+   pair is sought only under the first of its shingles that leave enough behind them for a set of its
+   own size, and pairs within the largest component of a list are left out before the join.
 
-So copies are never paired all with all, and yet no link that would connect two texts is lost.
+So neither copies nor pages of one template are paired all with all, and yet no link that would
+connect two texts is lost.
 """
 
 import hashlib
@@ -253,6 +256,20 @@ def class_components(lists: DataFrame, verifier: Verifier) -> DataFrame:
         pair = F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")
         return current.join(others, "shingle").where(fits).select(*pair).distinct()
 
+    def remaining_pairs(current: DataFrame) -> DataFrame:
+        """Candidates among all classes of each list."""
+        sizes = current.groupBy("shingle", "component").agg(F.count("*").alias("classes"))
+        largest = sizes.groupBy("shingle").agg(F.max_by("component", "classes").alias("largest"))
+        named = current.join(largest.hint("merge"), "shingle")
+        marked = written(named.withColumn("apart", F.col("component") != F.col("largest")).drop("largest"), "marked-lists")
+        # Similar sets have more in common, the larger they are; so the smaller set of a pair needs
+        # behind the shingle at least what it shares with a set of its own size.
+        smaller = marked.where(F.col("n") - F.col("place") >= least_common(F.col("n"), F.col("n"), verifier.percent))
+        larger = marked.select("shingle", "apart", *(F.col(c).alias(f"other_{c}") for c in fields)).hint("merge")
+        outside = candidates(smaller.where("apart").drop("apart"), larger.drop("apart"))
+        inside = candidates(smaller.where("not apart").drop("apart"), larger.where("apart").drop("apart"))
+        return outside.unionByName(inside).distinct()
+
     fields = ("class", "n", "place", "component")
     links = None
     for turn in range(LEADER_ROUNDS):
@@ -262,9 +279,7 @@ def class_components(lists: DataFrame, verifier: Verifier) -> DataFrame:
         leaders = current.groupBy("shingle").agg(F.min(F.struct(first.alias("first"), F.xxhash64("class", F.lit(turn)).alias("then"), *fields)).alias("leader"))
         found = verifier.links(candidates(current, leaders.select("shingle", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in fields))))
         links = found if links is None else links.unionByName(found)
-    current = with_components(links)
-    others = current.select("shingle", *(F.col(c).alias(f"other_{c}") for c in fields))
-    return connected_components(links.unionByName(verifier.links(candidates(current, others))))
+    return connected_components(links.unionByName(verifier.links(remaining_pairs(with_components(links)))))
 
 
 def near_duplicates(
