@@ -28,7 +28,7 @@ from lakeprep.llm.common import temporary_name
 ship_with_functions(sys.modules[__name__])
 
 MAX_DISTANCE = 0.15  # edits of words, as a share of the item's words
-MIN_EDITED_WORDS = 8  # shorter items must stand unedited
+MIN_EDITED_WORDS = 7  # shorter items must stand unedited
 PIECE_WORDS = 12  # items of twice this size and more are sought by pieces
 TARGET_RECALL = 0.99  # share of the pieces with the most allowed edits that the walks find
 SAMPLES = 2000  # random sequences on which the recall is measured
@@ -309,10 +309,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     (item_id, distance, item_words, first_word), one entry an item, with its closest passage.
 
     Items go through the driver in blocks of bounded size, each of which is sought in all texts.
-    NULL and empty texts, and texts without leaks, get an empty array; items of fewer than eight
-    words are found only unedited, and items without words never.  Repeated rows are searched alike, and repeated items are reported
-    each.  Other columns stay, and a column named ``leaks`` is replaced.  Without texts or items the
-    result has no rows or no leaks.
+    NULL and empty texts, and texts without leaks, get an empty array; items of fewer than seven
+    words are found only unedited, and items without words never.  Very long texts are searched whole,
+    in time proportional to their length.  Repeated rows are searched alike, and repeated items are
+    reported each.  Of equally close passages the first is given.  Other columns stay, and a column named
+    ``leaks`` is replaced.  Without texts or items the result has no rows or no leaks.
     """
     found = []
     out = docs
