@@ -13,6 +13,9 @@ from lakeprep.llm.common import temporary_name, written
 
 MIN_SITES = 3
 MIN_WORDS = 5
+#: Scripts without spaces between words; so many of their characters count as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]"
+CHARS_A_WORD = 3
 SKETCH_BITS = 9
 #: Relative error of a sketch; the band counted exactly reaches three errors to each side.
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -24,7 +27,8 @@ def line_key(line: Column) -> Column:
 
 
 def long_enough(line: Column, min_words: int) -> Column:
-    return line.rlike(r"\A\s*+(?:\S++\s++){%d}\S" % (min_words - 1))
+    spaced = line.rlike(r"\A\s*+(?:\S++\s++){%d}\S" % (min_words - 1))
+    return spaced | line.rlike(rf"\A(?:[^{UNSPACED}]*+{UNSPACED}){{{min_words * CHARS_A_WORD}}}")
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -> DataFrame:
@@ -68,7 +72,8 @@ def remove_spread_lines(
     """``docs`` without the lines of at least ``min_words`` words that stand on at least
     ``min_sites`` distinct sites, but for the copies in the document with the smallest id.
 
-    Every row stays, if need be with an empty text.  Lines are compared without edge blanks.
+    In scripts without spaces three characters count as a word.  Every row stays, if need be with an
+    empty text.  Lines are compared without edge blanks, and very long texts and lines as a whole.
     A NULL site counts as one site of its own; NULL texts stay NULL.  Rows with one id share its
     copies; rows without an id keep none.  All columns stay; ``removed`` names one more for the
     number of lines taken out.  An empty table gives an empty table.
