@@ -21,7 +21,7 @@ from lakeprep.llm.common import temporary_name, written
 ship_with_functions(sys.modules[__name__])
 
 BUCKETS = 1 << 14
-TRAINING_ROWS = 2000  # about so many rows of each declared language train its model
+TRAINING_ROWS = 2000  # about so many distinct texts of each declared language train its model
 EVIDENCE = 60.0  # a long text counts as so many independent trigrams
 DECLARED_TRUST = 0.9
 SMOOTHING = 20.0
@@ -59,14 +59,14 @@ class TextModel:
 
 
 def train(docs: DataFrame, text: str, declared: str, rows: int = TRAINING_ROWS) -> TextModel:
-    """Fit the trigram models on about ``rows`` rows of each declared language, chosen by hash."""
+    """Fit the trigram models on about ``rows`` distinct texts of each declared language, chosen by hash."""
     labelled = docs.select(F.col(text).alias("text"), declared_language(F.col(declared)).alias("language"))
     labelled = labelled.where("language is not null and text is not null")
-    sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return TextModel((), np.full((BUCKETS, 1), -np.log(BUCKETS)))
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows / n)))), F.col("language"))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -133,7 +133,8 @@ def identify_languages(
     language stays below ``MIN_CONFIDENCE``.  NULL and empty texts, or texts without letters, are judged
     by the other evidence alone; so are rows without a declared language or address by the rest.
     Without any labelled text nothing can be told, and all rows are accepted as ``und`` with
-    probability 0.  Repeated rows are judged alike; other columns stay, and columns of the result's
+    probability 0.  Very long texts are read whole, and of equally probable languages the first by name
+    is taken.  Repeated rows are judged alike; other columns stay, and columns of the result's
     names are replaced.  An empty table gives an empty table.
     """
     model = train(docs, text, declared, training_rows)
