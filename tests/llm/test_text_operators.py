@@ -232,6 +232,7 @@ def test_lines_on_several_sites_stay_once(spark):
         (6, None, None, None),
         (7, common, "en", None),
         (7, common, "en", None),
+        *((n, f"未经许可不得转载本网站的任何内容\n短行\n{n}", "zh", f"s{n}") for n in (8, 9, 10)),
     ]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = line_dedup.remove_spread_lines(docs, removed="n").select("doc_id", "text", "n").orderBy("doc_id").collect()
@@ -244,6 +245,9 @@ def test_lines_on_several_sites_stay_once(spark):
         (6, None, 0),
         (7, "", 1),
         (7, "", 1),
+        (8, rows[8][1], 0),
+        (9, "短行\n9", 1),
+        (10, "短行\n10", 1),
     ]
 
 
@@ -269,6 +273,23 @@ def test_languages_of_held_out_texts(spark):
     assert not found[1002]["accepted"]
 
 
+def test_address_suffix_and_copies_in_language_evidence(spark):
+    """Made-up texts that two languages write alike are told apart by what is usual under the suffix of
+    their address; one text on most rows neither takes over the training rows nor the verdicts."""
+    rng = random.Random(11)
+    words = {"da": "alle ikke hvad meget efter ogsaa nogen".split(), "nb": "alle ikkje kva mykje etter nokon korleis".split()}
+    rows = [(i, " ".join(rng.choice(words[k]) for _ in range(12)), k, f"http://h{i}.{k}/") for i, k in enumerate(["da", "nb"] * 150)]
+    rows += [(i, "hvad meget efter ogsaa", "da", f"http://copy{i % 50}.example/") for i in range(1000, 2000)]
+    unclear = [(5000, "alle", None, "http://new.da/"), (5001, "alle", None, "http://new.nb/")]
+    docs = spark.createDataFrame(rows + unclear, SCHEMA)
+    found = {r["doc_id"]: r["language"] for r in language.identify_languages(docs, training_rows=200).collect()}
+    assert (found[5000], found[5001]) == ("da", "nb")
+    assert all(found[i] == k for i, _, k, _ in rows)
+    model = language.train(docs, "text", "lang", rows=10**6)
+    once = language.train(docs.dropDuplicates(["text", "lang"]), "text", "lang", rows=10**6)
+    assert (model.table == once.table).all()
+
+
 def brute_components(rows, size, percent):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -302,6 +323,20 @@ def test_near_duplicates_against_all_pairs(spark, size, percent):
         assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, _, component in expected if i == component)
 
 
+@pytest.mark.parametrize("changed", [0, 8])
+def test_pages_of_one_template_against_all_pairs(spark, changed):
+    """Pages with much text in common, some near enough to link and some just not."""
+    rng, template = random.Random(changed), [f"t{i}" for i in range(120)]
+    texts = []
+    for n in range(240):
+        page = list(template)
+        for _ in range(changed and rng.randrange(changed)):
+            page[rng.randrange(len(page))] = f"c{rng.randrange(6)}"
+        texts.append(" ".join(page + [f"o{n}x{i}" for i in range(rng.choice([1, 6, 9, 12, 16, 20, 40]))]))
+    found = {tuple(r) for r in jaccard_join.near_duplicates(docs_of(spark, texts), shingle_words=4, min_percent=85).collect()}
+    assert found == brute_components(list(enumerate(texts)), 4, 85)
+
+
 def test_leaked_items_are_found_after_edits(spark):
     rng = random.Random(9)
     pool = [f"word{i}" for i in range(400)]
@@ -324,7 +359,7 @@ def test_leaked_items_are_found_after_edits(spark):
     assert sum(map(len, got)) >= 0.95 * sum(map(len, expected))
 
 
-@pytest.mark.parametrize("size", [8, 23, 60, 100, 200, 400, 800])
+@pytest.mark.parametrize("size", [7, 8, 23, 60, 100, 200, 400, 800])
 def test_items_of_any_size_are_found_with_the_most_edits(size):
     rng = random.Random(size)
     pool = [f"word{i}" for i in range(3000)]
@@ -355,7 +390,7 @@ def test_short_items_and_scripts_without_spaces():
     ]
     index = decontamination.ItemIndex([(str(n), decontamination.words_of(item)) for n, item in enumerate(items)])
     found = [[(leak["item_id"], leak["distance"], leak["first_word"]) for leak in leaks] for leaks in index.leaks(texts)]
-    assert found == [[("0", 0, 1), ("1", 0, 5)], [], [("2", 0, 3), ("4", 0, 8)], [("2", 1, 3), ("4", 0, 8)], [("3", 0, 6)], [], []]
+    assert found == [[("0", 0, 1), ("1", 0, 5)], [("0", 1, 0)], [("2", 0, 3), ("4", 0, 8)], [("2", 1, 3), ("4", 0, 8)], [("3", 0, 6)], [], []]
     only_short = decontamination.ItemIndex([("0", ["city", "of"])])
     assert [len(leaks) for leaks in only_short.leaks(texts)] == [1, 0, 0, 0, 0, 0, 0]
 
