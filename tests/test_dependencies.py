@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep.operators.dependencies import column_dependencies
+from lakeprep.operators.groups import lookup
 from lakeprep.plans import quality
 
 
@@ -53,3 +55,11 @@ def test_made_up_tables(spark, seed):
 
 def test_empty_table(spark):
     assert column_dependencies(spark.createDataFrame([], "a string, b string"), ["a", "b"]).count() == 0
+
+
+def test_lookup_shuffles_a_table_with_many_keys(spark, capsys):
+    numbers = spark.range(5000).withColumnRenamed("id", "key")
+    found = lookup(numbers, numbers.withColumn("twice", 2 * F.col("key")), "key")
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.where("twice = 2 * key").count() == 5000
