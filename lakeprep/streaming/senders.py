@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.functions.readers import utc_instant
-from lakeprep.streaming.jobs import run_stream, stored_rows
+from lakeprep.streaming.jobs import parquet_stream, run_stream, stored_rows
 
 DROP_SCHEMA = "drop_id bigint, file_name string, landed_at timestamp, source string, declared_rows bigint"
 ALERT_SCHEMA = "drop_id bigint, source string, landed_at timestamp, due_at timestamp"
@@ -49,7 +49,7 @@ def judged_drops(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def silent_senders(
-    spark: SparkSession, source_dir: str, alerts_dir: str, checkpoint_dir: str, files_per_trigger: int = 16, trigger: dict | None = None
+    spark: SparkSession, source_dir: str, alerts_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None, trigger: dict | None = None
 ) -> DataFrame | StreamingQuery:
     """Append an alert when a source stays silent for twice its usual interval.
 
@@ -76,6 +76,6 @@ def silent_senders(
         last = judged.where("next_landed is null").withColumn("alerted", F.col("alerted") | F.col("passed"))
         last.select("source", "drop_id", "landed", "first_landed", "n_drops", "alerted").write.mode("append").parquet(f"{states_dir}/batch={batch_id}")
 
-    stream = spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true").parquet(source_dir)
+    stream = parquet_stream(spark, DROP_SCHEMA, source_dir, files_per_trigger)
     running = run_stream(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge), trigger)
     return running if running is not None else stored_rows(spark, alerts_dir, ALERT_SCHEMA)
